@@ -70,15 +70,25 @@ def _normalise(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _is_null(v) -> bool:
+    if v is None or v is pd.NaT or v is pd.NA:
+        return True
+    try:
+        return bool(pd.isna(v)) if not hasattr(v, "__len__") or isinstance(v, str) else False
+    except (TypeError, ValueError):
+        return False
+
+
 def _same(a, b, tol: float) -> bool:
-    a_null = a is None or (isinstance(a, float) and math.isnan(a)) or a is pd.NaT
-    b_null = b is None or (isinstance(b, float) and math.isnan(b)) or b is pd.NaT
+    a_null, b_null = _is_null(a), _is_null(b)
     if a_null or b_null:
         return a_null and b_null
     if isinstance(a, float) or isinstance(b, float):
         return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
-    if hasattr(a, "tolist") and hasattr(b, "tolist"):
-        return a.tolist() == b.tolist()
+    if hasattr(a, "__len__") and not isinstance(a, str):
+        a_list = a.tolist() if hasattr(a, "tolist") else list(a)
+        b_list = b.tolist() if hasattr(b, "tolist") else list(b)
+        return len(a_list) == len(b_list) and all(_same(x, y, tol) for x, y in zip(a_list, b_list))
     try:
         import datetime as _dt
         if isinstance(a, (pd.Timestamp, _dt.datetime)) or isinstance(b, (pd.Timestamp, _dt.datetime)):

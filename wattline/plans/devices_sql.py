@@ -173,3 +173,8 @@ SELECT src_node, dst_node, date, count(*) AS n_events, sum(energy_Wh) AS reporte
 FROM ({LINK_ENERGY_ESTIMATE_SQL}) e
 GROUP BY ALL
 """
+
+LINK_ENERGY_ESTIMATE_COLUMNS_SQL = f"""
+SELECT exec_unit_id, src_node, dst_node, c, transfer_s, effective_mb_est, tx_Wh_est, rx_Wh_est, energy_Wh_est
+FROM ({LINK_ENERGY_ESTIMATE_SQL}) e
+"""

@@ -29,7 +29,7 @@ from wattline.operators.joins import bounded_broadcast
 from wattline.plans.forecasting import (SEQ_LEN, build_features, load_kpis, split_series)
 from wattline.plans.links import gold_frame
 from wattline.schemas import LINK_KEYS, TARGETS
-from wattline.session import table_path, work_dir
+from wattline.session import ship_package, table_path, work_dir
 
 ERRORS = ["n_test", "mae", "rmse", "smape"]
 LSTM_PARAMS = {"hidden": 64, "layers": 2, "epochs": 20, "batch_size": 64, "lr": 1e-3,
@@ -317,6 +317,7 @@ def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
                                 "max_abs_diff": diffs})
 
     schema = "family string, target string, src_node string, dst_node string, n_params long, max_abs_diff double"
+    ship_package(spark)
     series_rows = with_inputs.mapInPandas(rescore, schema)
 
     tree_rows = []

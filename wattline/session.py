@@ -86,3 +86,33 @@ def table_path(base_dir: str, name: str) -> str:
     if os.path.exists(local_path(f"{base}/{name}")):
         return f"{base}/{name}"
     return candidate
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``wattline`` importable in Python workers, once per Spark context.
+
+    The package is zipped into the shared checkpoint folder and registered with
+    ``addPyFile``, so pandas UDFs work wherever the driver was started from.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_wattline_shipped", False):
+        return
+    import io
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    target = f"{checkpoint_root(spark).rstrip('/')}/wattline-pyfiles/{uuid.uuid4().hex[:12]}/wattline.zip"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    out.write(bytearray(buf.getvalue()))
+    out.close()
+    sc.addPyFile(target)
+    sc._wattline_shipped = True

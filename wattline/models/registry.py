@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,9 +44,22 @@ def store_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/wattline-model-store"
 
 
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """Digest of the package sources, so a code change never reuses an older fit."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha256()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    h.update(name.encode() + fh.read())
+    return h.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, paths: Iterable[str], params: dict | None = None) -> str:
-    """Hash of every input file's path, size and modification time, plus ``params``."""
-    h = hashlib.sha256(STORE_VERSION.encode())
+    """Hash of every input file's path, size and modification time, the code and ``params``."""
+    h = hashlib.sha256((STORE_VERSION + code_digest()).encode())
     for path in sorted(paths):
         fs, p = _fs(spark, path)
         files = fs.listFiles(p, True)

@@ -150,3 +150,22 @@ def test_quoted_commas_and_mixed_headers(spark, tmp_path):
     assert dict(got[0].fields) == {"v": "1"}
     assert dict(got[1].fields) == {"v": "5", "note": "x, y"}
     assert got[1].ts == dt.datetime(2026, 1, 2, 2, 4, 5)
+
+
+def test_tidy_csv_from_a_folder_of_files(spark, tmp_path):
+    # Made-up device CSV files: one with a repeated time and a trailing newline.
+    raw = tmp_path / "raw" / "site-a" / "nd-1"
+    raw.mkdir(parents=True)
+    (raw / "s1.csv").write_text("ts,power\n2026-01-01T00:00:00Z,1.5\n2026-01-01T00:00:00Z,2\n"
+                                "2026-01-01T00:05:00Z,3\n")
+    (raw / "s2.csv").write_text("power,Date\n4,2026/01/01 01:00:00")
+    counts = csv_ingest.tidy_csv(spark, str(tmp_path / "raw"), str(tmp_path / "clean")).toPandas()
+    per_file = {r.source_file.rsplit("/", 1)[-1] if r.source_file else None: r.n_rows for r in counts.itertuples()}
+    assert per_file == {"s1.csv": 2, "s2.csv": 1, None: 3}
+
+
+def test_apply_aliases_first_present_wins(spark):
+    from wattline.operators.csv_series import TARGET_ALIASES, apply_aliases
+    df = spark.createDataFrame([(1.0, 2.0, 3.0)], "pwr double, power double, ts double")
+    out = apply_aliases(df, {"target": TARGET_ALIASES})
+    assert out.columns == ["pwr", "target", "ts"]

@@ -228,3 +228,16 @@ def to_metric_records(kept: DataFrame, specs: dict[str, tuple[str, str, str]] |
         F.create_map(F.lit("source_file"), F.col("source_file"), F.lit("column"), F.col("column"),
                      F.lit("line_no"), F.col("line_no").cast("string")).alias("labels"),
         F.lit("measured").alias("quality"))
+
+
+def apply_aliases(df: DataFrame, aliases: dict[str, Sequence[str]]) -> DataFrame:
+    """Rename raw columns to canonical names: for each canonical name, the first listed
+    raw name present is renamed (exact case); the others keep their names."""
+    renames = {}
+    for canonical, raw_names in aliases.items():
+        if canonical in df.columns:
+            continue
+        first = next((r for r in raw_names if r in df.columns), None)
+        if first is not None:
+            renames[first] = canonical
+    return df.withColumnsRenamed(renames) if renames else df

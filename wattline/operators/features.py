@@ -164,3 +164,18 @@ def latest_window(df: DataFrame, cols: Sequence[str] = TARGETS, seq_len: int = 2
                                         F.max(order[0]).alias(f"last_{order[0]}"))
     return grouped.select(*keys, f"last_{order[0]}", F.size("_steps").cast("int").alias("n_steps"),
                           F.transform("_steps", lambda s: s["v"]).alias("window"))
+
+
+def select_split(df: DataFrame, *names: str, split: str = "split") -> DataFrame:
+    """Rows of the named splits (``train``, ``val``, ``test``)."""
+    return df.filter(F.col(split).isin(list(names)))
+
+
+def sort_series(df: DataFrame, keys: Sequence[str] = LINK_KEYS, order: Sequence[str] = SERIES_ORDER) -> DataFrame:
+    """Rows clustered by series and ordered by time within it (no global sort).
+
+    With no keys the whole frame is ordered by time, which is a range-partitioned sort.
+    """
+    if not keys:
+        return df.orderBy(*order)
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order)

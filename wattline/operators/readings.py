@@ -130,3 +130,8 @@ def tick_groups(readings: DataFrame, ts: str = "ts") -> DataFrame:
     return readings.filter(F.col(ts).isNotNull()).groupBy(ts).agg(
         F.count(F.lit(1)).alias("n_records"),
         F.sort_array(F.collect_list(rec)).alias("records"))
+
+
+def filter_source_type(df: DataFrame, source_type: str | None = "IoT") -> DataFrame:
+    """Keep one source type (exact match); an empty or missing type keeps every row."""
+    return df.filter(F.col("source_type") == source_type) if source_type else df

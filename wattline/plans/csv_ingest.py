@@ -84,3 +84,21 @@ def publish_csv_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_to_metric_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Wide tidy CSV readings reshaped to long metric records."""
     return to_metric_records(tidy_lines(parse_lines(load_lines(spark, base_dir))))
+
+
+def tidy_csv(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
+    """A folder tree of raw CSV files to clean per-file series and row counts.
+
+    In order: read every file's lines, find and parse each file's time column, keep the
+    first line per time, write one sorted Parquet output per file under
+    ``clean_dir/series`` and the rows kept per file and in total under ``clean_dir/counts``.
+    Returns the counts.
+    """
+    from wattline.sources.tables import read_csv_lines
+    lines = read_csv_lines(spark, raw_dir)
+    kept = tidy_lines(parse_lines(lines)).select(*TIDY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    write_series(kept, f"{clean_dir}/series")
+    counts = ingest_counts(file_headers(lines), kept)
+    counts.write.mode("overwrite").parquet(f"{clean_dir}/counts")
+    kept.unpersist()
+    return spark.read.parquet(f"{clean_dir}/counts")

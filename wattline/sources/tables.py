@@ -71,3 +71,19 @@ def load_link_events(spark: SparkSession, base_dir: str, position: str | None =
     if position:
         cols.append(F.col(position))
     return df.select(*cols)
+
+
+def read_csv_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
+    """Every CSV file under ``root`` as (source_file, line_no, line), 1-based line numbers.
+
+    Files are read whole and split into lines inside their task, so a file's lines keep
+    their order without any global numbering; a file must fit in one task's memory.
+    The resulting frame feeds the same tidy step as a stored line table.
+    """
+    files = (spark.read.option("recursiveFileLookup", True)
+             .option("pathGlobFilter", pattern).text(root, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
+    # A final newline ends the last line; it does not start another one.
+    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
+    lines = files.select("source_file", F.posexplode(F.split(body, "\r?\n")).alias("i", "line"))
+    return lines.select("source_file", (F.col("i") + 1).cast("long").alias("line_no"), "line")

@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ZONE = r"(Z|[+-]\d{2}:\d{2})"
-_OFFSET_AT_END = r"[+-]\d{2}:\d{2}$"
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
@@ -30,20 +29,21 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
     means UTC.  ``slash_dates`` also accepts ``YYYY/MM/DD``; ``bare_date`` accepts a
     date alone (midnight UTC); ``epoch_millis`` reads all-digit text as epoch
     milliseconds.  Surrounding spaces make the text invalid.
+
+    One regular expression validates the shape; the rest is character translation and
+    a single parse with an explicit zone, so the session time zone never applies.
     """
     s = _col(c)
-    sep = "[-/]" if slash_dates else "-"
-    pattern = rf"^\d{{4}}({sep})\d{{2}}\1\d{{2}}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?{_ZONE}?$"
-    text = s
-    if slash_dates:
-        text = F.translate(text, "/", "-")
-    text = F.regexp_replace(F.regexp_replace(text, " ", "T"), "Z$", "+00:00")
-    text = F.when(text.rlike(_OFFSET_AT_END), text).otherwise(F.concat(text, F.lit("+00:00")))
-    parsed = F.when(s.rlike(pattern), F.try_to_timestamp(text, F.lit(_PARSE_FORMAT)))
+    date = r"\d{4}([-/])\d{2}\1\d{2}" if slash_dates else r"\d{4}-\d{2}-\d{2}"
+    pattern = rf"^{date}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?{_ZONE}?$"
+    text = F.translate(s, " /", "T-") if slash_dates else F.translate(s, " ", "T")
+    has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
+    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
+    parsed = F.when(s.rlike(pattern), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
     if bare_date:
         parsed = F.when(
             s.rlike(r"^\d{4}-\d{2}-\d{2}$"),
-            F.try_to_timestamp(F.concat(s, F.lit("T00:00:00+00:00")), F.lit(_PARSE_FORMAT)),
+            F.try_to_timestamp(F.concat(s, F.lit("T00:00:00Z")), F.lit(_PARSE_FORMAT)),
         ).otherwise(parsed)
     if epoch_millis:
         # Up to 15 digits stays inside the timestamp range; longer digit runs are NULL.

@@ -61,24 +61,37 @@ def drop_incomplete(df: DataFrame, required: Sequence[str] = REQUIRED_KEYS) -> D
 
 
 def dedup_events(df: DataFrame, keys: Sequence[str] = ("exec_unit_id",),
-                 tiebreak: Sequence[str] = ()) -> DataFrame:
+                 tiebreak: Sequence[str] = (), candidates: Column | None = None) -> DataFrame:
     """Keep one row per ``keys`` (NULL keys form one group).
 
     The survivor has the earliest ``start_ts``, then the smallest link, then the
     smallest remaining columns in column order, NULLs first; ``tiebreak`` columns (for
-    example the arrival position) decide between exact copies.  This is a
+    example the arrival position) decide between exact copies.  Only rows meeting
+    ``candidates`` compete; a group without any yields no row.  This is a
     ``min(struct)`` aggregate rather than a ranking window: partial aggregation
     collapses a hot id (or the NULL id) on the map side, so no task has to sort one
-    key's rows.
+    key's rows.  Folding ``candidates`` into the aggregate, instead of filtering first,
+    keeps the parsed columns computed once per row.
     """
     keys = list(keys)
     first = ["start_ts"] + [c for c in ("src_node", "dst_node") if c not in keys]
     rest = [c for c in df.columns if c not in keys and c not in first and c not in tiebreak]
     order = first + rest + list(tiebreak)
-    best = df.groupBy(*keys).agg(F.min(F.struct(*order)).alias("_best"))
+    row = F.struct(*order)
+    if candidates is not None:
+        row = F.when(candidates, row)
+    best = df.groupBy(*keys).agg(F.min(row).alias("_best")).filter(F.col("_best").isNotNull())
     return best.select(*keys, *[F.col("_best")[c].alias(c) for c in order]).select(*df.columns)
 
 
+def complete_keys(required: Sequence[str] = REQUIRED_KEYS) -> Column:
+    """True when every required column is non-NULL."""
+    cond = F.lit(True)
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def valid_transfer(src: str = "src_node", dst: str = "dst_node",
                    duration: str = "duration_s") -> Column:
     """A transfer between two different nodes with a positive duration."""
@@ -92,8 +105,8 @@ def filter_valid_transfers(df: DataFrame) -> DataFrame:
 
 def clean_events(raw: DataFrame, keys: Sequence[str] = ("exec_unit_id",)) -> DataFrame:
     """Raw link events to clean events, in the rule order of the gold job."""
-    return (raw.transform(prepare_events).transform(drop_incomplete)
-               .transform(lambda d: dedup_events(d, keys)).transform(filter_valid_transfers))
+    typed = prepare_events(raw)
+    return filter_valid_transfers(dedup_events(typed, keys, candidates=complete_keys()))
 
 
 def reject_reasons(raw: DataFrame, keys: Sequence[str] = ("exec_unit_id",),
@@ -105,8 +118,7 @@ def reject_reasons(raw: DataFrame, keys: Sequence[str] = ("exec_unit_id",),
     table, and rows are matched to it on the unique, evenly spread position.
     """
     typed = prepare_events(raw.withColumn("raw_start_time", F.col("start_time")))
-    complete = drop_incomplete(typed.drop("raw_start_time"))
-    winners = (dedup_events(complete, keys, tiebreak=[pos])
+    winners = (dedup_events(typed.drop("raw_start_time"), keys, tiebreak=[pos], candidates=complete_keys())
                .select(pos, F.lit(True).alias("_won")))
     missing = F.col("src_node").isNull() | F.col("dst_node").isNull() | F.col("start_ts").isNull()
     reason = (F.when(missing, "missing_key")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from wattline.operators.csv_series import (alias_target, csv_messages, dropped_lines, file_headers,
                                            ingest_counts, parse_lines, schema_report, tidy_lines,
                                            to_metric_records)
-from wattline.session import table_path, work_dir
+from wattline.session import work_dir
+from wattline.sources.tables import load
 from wattline.sources.sinks import publish_records
 
 TIDY_COLUMNS = ["source_file", "line_no", "ts", "fields"]
@@ -17,7 +18,7 @@ TIDY_COLUMNS = ["source_file", "line_no", "ts", "fields"]
 
 def load_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The raw CSV line table: (source_file, line_no, line)."""
-    return spark.read.parquet(table_path(base_dir, "csv_lines"))
+    return load(spark, base_dir, "csv_lines")
 
 
 def write_series(kept: DataFrame, path: str) -> None:

@@ -131,7 +131,7 @@ def publish_metric_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_registry_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current device registry from the changelog: latest attributes, deletions removed."""
-    changes = spark.read.parquet(table_path(base_dir, "device_changes"))
+    changes = load(spark, base_dir, "device_changes")
     return latest_per_key(changes)
 
 

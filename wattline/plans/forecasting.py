@@ -11,7 +11,8 @@ from wattline.operators.features import (SERIES_ORDER, add_calendar, add_lags_an
                                          assign_splits, join_kpis, latest_window, sequence_samples as samples)
 from wattline.plans.links import gold_frame, read_back
 from wattline.schemas import LINK_KEYS, TARGETS
-from wattline.session import table_path, work_dir
+from wattline.session import work_dir
+from wattline.sources.tables import load
 
 MAX_LAG = 12
 ROLLING = 12
@@ -23,7 +24,7 @@ KPI_COLUMNS = ["n_events_kpi", "temperature_c", "pue"]
 
 def load_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hourly site-KPI table."""
-    return spark.read.parquet(table_path(base_dir, "site_kpis"))
+    return load(spark, base_dir, "site_kpis")
 
 
 def build_features(gold: DataFrame, kpis: DataFrame | None = None, causal: bool = False,

@@ -30,6 +30,7 @@ from wattline.plans.forecasting import (SEQ_LEN, build_features, load_kpis, spli
 from wattline.plans.links import gold_frame
 from wattline.schemas import LINK_KEYS, TARGETS
 from wattline.session import ship_package, table_path, work_dir
+from wattline.sources.tables import load
 
 ERRORS = ["n_test", "mae", "rmse", "smape"]
 LSTM_PARAMS = {"hidden": 64, "layers": 2, "epochs": 20, "batch_size": 64, "lr": 1e-3,
@@ -186,7 +187,7 @@ def score_tabular(spark: SparkSession, base_dir: str) -> DataFrame:
 def align_request_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tabular requests aligned to the energy model's feature order, absent names as 0.0."""
     spec = trees.feature_spec(stored_feature_table(spark, base_dir), SERVED_TARGET)
-    requests = spark.read.parquet(table_path(base_dir, "prediction_requests")).filter(F.col("features").isNotNull())
+    requests = load(spark, base_dir, "prediction_requests").filter(F.col("features").isNotNull())
     aligned, present, extra = trees.request_vector(spec)
     return requests.select("request_id", aligned.alias("aligned"), present.cast("int").alias("n_present"),
                            extra.cast("int").alias("n_extra"))
@@ -264,7 +265,7 @@ def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, cham
 
 def forecast_requests_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every forecast request answered by the champion model, or an error."""
-    requests = spark.read.parquet(table_path(base_dir, "prediction_requests"))
+    requests = load(spark, base_dir, "prediction_requests")
     return score_requests(spark, base_dir, requests, served_champion(spark, base_dir))
 
 

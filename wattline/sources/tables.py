@@ -58,10 +58,24 @@ def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
             .drop("_wl_file", "_wl_row", "_wl_offset"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores over all cores.
+
+    A table stored as a few large row groups scans in a few tasks; the CPU-heavy text
+    parsing that follows then runs on a few cores.  Round-robin repartitioning fixes
+    that; a scan that is already wide (any large, many-file table) is left alone, so
+    big inputs are never reshuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 def load(spark: SparkSession, base_dir: str, name: str, position: str | None = None) -> DataFrame:
     """Read raw table ``name`` from a folder of tables, optionally with its position."""
     df = spark.read.parquet(table_path(base_dir, name))
-    return with_position(df, position) if position else df
+    return spread(with_position(df, position) if position else df)
 
 
 def load_link_events(spark: SparkSession, base_dir: str, position: str | None = None) -> DataFrame:

@@ -30,12 +30,14 @@ def node_identity(nodes: DataFrame) -> DataFrame:
     """Site slug, country code, region code, site code and a structured node id per node.
 
     ``nn`` numbers nodes from 1 within each source type (NULL is its own group) by
-    registration time, then node id.  The node table is a bounded dimension, so the
-    numbering window holds one source type's nodes in a task.
+    registration time, then node id; nodes without a registration time come last.
+    The node table is a bounded dimension, so the numbering window holds one source
+    type's nodes in a task.
     """
     cc = country_code("Country")
     rc = region_code("Region")
-    nn = F.row_number().over(Window.partitionBy("SourceType").orderBy("registered_at", "node_id"))
+    nn = F.row_number().over(Window.partitionBy("SourceType").orderBy(F.col("registered_at").asc_nulls_last(),
+                                                                     "node_id"))
     site_code = F.when(cc.isNotNull(), F.concat(cc, F.lit("-"), rc))
     new_id = F.when(cc.isNotNull(), F.concat(cc, F.lit("-"), rc, F.lit("-"),
                                               source_type_code("SourceType"),

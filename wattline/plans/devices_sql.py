@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the device-reading and energy jobs."""
 
-from wattline.plans.links_sql import CLEAN_LINK_EVENTS_SQL, iso_utc_sql
+from wattline.plans.links_sql import CLEAN_LINK_EVENTS_SQL, iso_utc_sql, nan_null_sql
 
 
 def reading_time_sql(col: str) -> str:
@@ -20,7 +20,7 @@ def slug_sql(col: str) -> str:
 
 READINGS_SQL = f"""
 SELECT *, row_number() OVER () - 1 AS pos, {reading_time_sql('ts')} AS ts_utc,
-       CASE WHEN isnan(value) THEN NULL ELSE value END AS clean_value
+       {nan_null_sql('value')} AS clean_value
 FROM metric_readings
 """
 
@@ -134,7 +134,7 @@ FROM (
                  WHEN 'Spain' THEN 'ES' WHEN 'France' THEN 'FR' WHEN 'Germany' THEN 'DE'
                  ELSE upper(substring(Country, 1, 2)) END AS cc,
     coalesce(nullif(substring(regexp_replace(upper(Region), '[^A-Z0-9]', '', 'g'), 1, 4), ''), 'REGN') AS rc,
-    row_number() OVER (PARTITION BY SourceType ORDER BY registered_at, node_id) AS nn
+    row_number() OVER (PARTITION BY SourceType ORDER BY registered_at NULLS LAST, node_id) AS nn
   FROM nodes
 ) n
 """

@@ -15,8 +15,13 @@ def iso_utc_sql(col: str) -> str:
     )
 
 
-def _nan_null(expr: str) -> str:
-    return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+def nan_null_sql(expr: str) -> str:
+    """DuckDB expression: NaN as NULL.
+
+    The test goes through text because Parquet statistics leave NaN out of a column's
+    min and max, and DuckDB folds ``isnan`` to false from those statistics.
+    """
+    return f"CASE WHEN lower(CAST({expr} AS VARCHAR)) = 'nan' THEN NULL ELSE {expr} END"
 
 
 # Raw events typed: parsed times, UTC date, NaN as NULL, flat energy columns.
@@ -25,16 +30,16 @@ SELECT exec_unit_id, src_node, dst_node,
        {iso_utc_sql('start_time')} AS start_ts,
        {iso_utc_sql('end_time')} AS end_ts,
        CAST(timezone('UTC', {iso_utc_sql('start_time')}) AS DATE) AS date,
-       {_nan_null('duration_s')} AS duration_s,
-       {_nan_null('data_amount_mb')} AS data_amount_mb,
-       {_nan_null('bandwidth_req_mbps')} AS bandwidth_req_mbps,
-       {_nan_null('throughput_mbps')} AS throughput_mbps,
-       {_nan_null('jitter_ms')} AS jitter_ms,
-       {_nan_null('packet_loss_percent')} AS packet_loss_percent,
-       {_nan_null('energy_results.total_tx_Wh')} AS tx_Wh,
-       {_nan_null('energy_results.total_rx_Wh')} AS rx_Wh,
-       {_nan_null('energy_results.total_energy_Wh')} AS energy_Wh,
-       {_nan_null('energy_results.MB')} AS effective_mb,
+       {nan_null_sql('duration_s')} AS duration_s,
+       {nan_null_sql('data_amount_mb')} AS data_amount_mb,
+       {nan_null_sql('bandwidth_req_mbps')} AS bandwidth_req_mbps,
+       {nan_null_sql('throughput_mbps')} AS throughput_mbps,
+       {nan_null_sql('jitter_ms')} AS jitter_ms,
+       {nan_null_sql('packet_loss_percent')} AS packet_loss_percent,
+       {nan_null_sql('energy_results.total_tx_Wh')} AS tx_Wh,
+       {nan_null_sql('energy_results.total_rx_Wh')} AS rx_Wh,
+       {nan_null_sql('energy_results.total_energy_Wh')} AS energy_Wh,
+       {nan_null_sql('energy_results.MB')} AS effective_mb,
        start_time AS raw_start_time,
        row_number() OVER () - 1 AS pos
 FROM link_events

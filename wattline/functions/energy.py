@@ -35,20 +35,24 @@ def cpu_power_watts(utilisation, a: float = 0.021, b: float = 0.45) -> Column:
     return F.lit(a) * clamp(utilisation, 0.0, 100.0) + F.lit(b)
 
 
-def network_joules(observed_mbps, interval_s, e_bit: float = ENERGY_PER_BIT,
-                   adjustment: float = ENERGY_ADJUSTMENT, divisor: float = 8.0) -> Column:
+def network_joules(observed_mbps, interval_s=None, e_bit: float = ENERGY_PER_BIT,
+                   adjustment: float = ENERGY_ADJUSTMENT, divisor: float = 8.0,
+                   interval_ms=None) -> Column:
     """Wi-Fi energy of one interval: ``e_bit * adjustment * mbps * 1e6 / divisor * seconds``.
 
-    The default divisor of 8 multiplies joules per bit by bytes, as the pipeline's
-    model does; pass ``divisor=1`` for joules per transmitted bit.
+    The interval is given in seconds, or as ``interval_ms`` (then ``* ms / 1000`` is
+    applied in that order).  The default divisor of 8 multiplies joules per bit by
+    bytes, as the pipeline's model does; pass ``divisor=1`` for joules per bit.
     """
-    return (F.lit(e_bit) * F.lit(adjustment) * _col(observed_mbps) * F.lit(1e6)
-            / F.lit(divisor) * _col(interval_s))
+    base = F.lit(e_bit) * F.lit(adjustment) * _col(observed_mbps) * F.lit(1e6) / F.lit(divisor)
+    if interval_ms is not None:
+        return base * _col(interval_ms) / F.lit(1000.0)
+    return base * _col(interval_s)
 
 
 def congestion(hour, peak_phase: float = 15.0, base: float = 0.15, swing: float = 0.85) -> Column:
     """Daily congestion in [0, 1]: ``clamp(base + swing * (sin((hour - phase)/24*2*pi) + 1)/2, 0, 1)``."""
-    wave = F.sin((_col(hour) - F.lit(peak_phase)) / F.lit(24.0) * F.lit(2 * math.pi))
+    wave = F.sin((_col(hour) - F.lit(peak_phase)) / F.lit(24.0) * F.lit(2.0) * F.lit(math.pi))
     return clamp(F.lit(base) + F.lit(swing) * (wave + F.lit(1.0)) / F.lit(2.0), 0.0, 1.0)
 
 

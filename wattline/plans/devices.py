@@ -93,7 +93,7 @@ def network_energy_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 def regional_network_energy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily estimated Wi-Fi energy per country and region from observed throughput."""
     clean = clean_readings(spark, base_dir).filter(F.col("metric") == "throughput_observed")
-    joules = network_joules("value", F.col("interval_ms") / F.lit(1000.0))
+    joules = network_joules("value", interval_ms="interval_ms")
     return clean.groupBy("country", "region", utc_date("ts_utc").alias("date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(joules).alias("joules"))
 

@@ -96,7 +96,8 @@ FROM (
 
 REGIONAL_NETWORK_ENERGY_SQL = f"""
 SELECT country, region, CAST(timezone('UTC', ts_utc) AS DATE) AS date, count(*) AS n_readings,
-       sum({_JOULES.format(v='value', i='interval_ms')}) AS joules
+       sum(2.2e-7::DOUBLE * 0.95::DOUBLE * value * 1e6::DOUBLE / 8.0::DOUBLE * interval_ms / 1000.0::DOUBLE)
+         AS joules
 FROM ({CLASSIFIED_READINGS_SQL}) c
 WHERE reason IS NULL AND metric = 'throughput_observed'
 GROUP BY ALL

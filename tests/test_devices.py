@@ -82,3 +82,8 @@ def test_cpu_power_clamp(spark):
     got = [r.w for r in df.select(cpu_power_watts("u").alias("w")).collect()]
     assert abs(got[0] - 1.5) < 1e-12 and abs(got[1] - 2.55) < 1e-12 and abs(got[2] - 0.45) < 1e-12
     assert got[3] is None
+
+
+def test_node_daily_power_matches_sql(spark, sf001):
+    assert_same_rows(devices.node_daily_power(spark, sf001).toPandas(),
+                     duck(sf001).sql(devices_sql.NODE_DAILY_POWER_SQL).df(), ["node_id", "date"])

@@ -100,3 +100,9 @@ def test_enriched_stream_equals_batch(spark, small):
     got = jobs.stream_enriched_readings(spark, small).toPandas()
     want = devices.enriched_metric_readings(spark, small).toPandas()
     assert_same_rows(got, want, ["pos"])
+
+
+def test_latest_readings_stream_equals_batch(spark, small):
+    got = jobs.stream_latest_readings(spark, small).toPandas()
+    want = devices.latest_reading_per_series(spark, small).toPandas()
+    assert_same_rows(got, want, ["node_id", "metric"])

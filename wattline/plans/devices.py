@@ -138,3 +138,14 @@ def device_registry_latest(spark: SparkSession, base_dir: str) -> DataFrame:
 def node_identity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Site slug, country and region codes, site code and structured id for each node."""
     return identity(load_nodes(spark, base_dir))
+
+
+def node_daily_power(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily mean and peak estimated CPU watts per node from clean utilisation readings.
+
+    One row per (node_id, date of the reading's UTC time) with the number of readings.
+    """
+    watts = cpu_power_estimate(spark, base_dir)
+    return watts.groupBy("node_id", utc_date("ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg("watts").alias("avg_watts"),
+        F.max("watts").alias("max_watts"))

@@ -179,3 +179,10 @@ LINK_ENERGY_ESTIMATE_COLUMNS_SQL = f"""
 SELECT exec_unit_id, src_node, dst_node, c, transfer_s, effective_mb_est, tx_Wh_est, rx_Wh_est, energy_Wh_est
 FROM ({LINK_ENERGY_ESTIMATE_SQL}) e
 """
+
+NODE_DAILY_POWER_SQL = f"""
+SELECT node_id, CAST(timezone('UTC', ts) AS DATE) AS date, count(*) AS n_readings,
+       avg(watts) AS avg_watts, max(watts) AS max_watts
+FROM ({CPU_POWER_ESTIMATE_SQL}) w
+GROUP BY ALL
+"""

@@ -1,6 +1,6 @@
 """Energy models applied to observed readings, as column expressions.
 
-Constants are parameters with the defaults of the pipeline's formulas.  NULL inputs
+Constants are parameters whose defaults are the model's calibration.  NULL inputs
 give NULL outputs: ``least``/``greatest`` skip NULLs, so every clamp passes NULL
 through explicitly.
 """
@@ -42,7 +42,7 @@ def network_joules(observed_mbps, interval_s=None, e_bit: float = ENERGY_PER_BIT
 
     The interval is given in seconds, or as ``interval_ms`` (then ``* ms / 1000`` is
     applied in that order).  The default divisor of 8 multiplies joules per bit by
-    bytes, as the pipeline's model does; pass ``divisor=1`` for joules per bit.
+    bytes, as the calibrated model does; pass ``divisor=1`` for joules per bit.
     """
     base = F.lit(e_bit) * F.lit(adjustment) * _col(observed_mbps) * F.lit(1e6) / F.lit(divisor)
     if interval_ms is not None:

@@ -30,7 +30,7 @@ def node_attributes(nodes: DataFrame) -> DataFrame:
 
 
 def enrich_with_nodes(readings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Left-join node attributes on ``node_id`` with the pipeline's defaults.
+    """Left-join node attributes on ``node_id`` with fixed defaults.
 
     Region and country default to ``unknown``, source type to ``IoT``, grid operator to
     the empty string and renewable share to 0.0.  ``site_slug`` is the slug of the

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline.operators.clean import clean_events, prepare_events, drop_incomplete, reject_reasons
+from wattline.operators.joins import bounded_broadcast
 from wattline.operators.gold import build_gold, link_windows, ratio, window_percentiles
 from wattline.schemas import CLEAN_EVENT_COLUMNS, GOLD_COLUMNS, LINK_KEYS
 from wattline.session import work_dir
@@ -139,8 +140,8 @@ def gold_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
                 .select("date").where(F.col("date").isNotNull()))
     touched = touched_ids.union(b2_dates).distinct()
     full_clean = clean_events(raw.drop("pos"))
-    # Dates are bounded by the time span of the data, so the set is broadcast.
-    refreshed = build_gold(full_clean.join(F.broadcast(touched), "date", "left_semi"))
+    # One row per touched date: bounded by the time span, broadcast after a size check.
+    refreshed = build_gold(full_clean.join(bounded_broadcast(touched), "date", "left_semi"))
     write_partitioned(refreshed, out, mode="overwrite", only_touched=True)
     return read_gold(spark, out, refreshed)
 

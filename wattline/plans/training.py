@@ -10,6 +10,7 @@ trees are pooled over links.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
@@ -131,15 +132,28 @@ def tree_model(spark: SparkSession, base_dir: str, target: str, tuned: bool = Tr
     return registry.cached_artifact(spark, family, fp, write, lambda path: trees.load(spark, path))
 
 
+def tree_models(spark: SparkSession, base_dir: str, tuned: bool = True) -> dict:
+    """Stored models for every target, fitted concurrently when missing.
+
+    Boosting spends most of its time scheduling small jobs, one tree after another;
+    the targets' fits are independent, so running them from parallel driver threads
+    overlaps that scheduling and keeps the cluster busy.
+    """
+    with ThreadPoolExecutor(max_workers=len(TARGETS)) as pool:
+        fitted = pool.map(lambda t: (t, tree_model(spark, base_dir, t, tuned)), TARGETS)
+        return dict(fitted)
+
+
 def _tree_report(spark: SparkSession, base_dir: str, tuned: bool) -> DataFrame:
     features = stored_feature_table(spark, base_dir)
     schema = "target string, n_train long, n_test long, feature_names array<string>, " \
              "mae double, rmse double, smape double"
     if not _trees_ok(features):
         return spark.createDataFrame([], schema)
+    models = tree_models(spark, base_dir, tuned)
     frames = []
     for target in TARGETS:
-        model, spec = tree_model(spark, base_dir, target, tuned)
+        model, spec = models[target]
         n_train = features.filter((F.col("split") == "train") & F.col(target).isNotNull()).count()
         test = features.filter((F.col("split") == "test") & F.col(target).isNotNull())
         scored = trees.score(model, spec, test, target)
@@ -175,9 +189,10 @@ def score_tabular(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every test row of the feature table scored by the tree model of each target."""
     features = stored_feature_table(spark, base_dir)
     test = features.filter(F.col("split") == "test")
+    models = tree_models(spark, base_dir)
     frames = []
     for target in TARGETS:
-        model, spec = tree_model(spark, base_dir, target)
+        model, spec = models[target]
         scored = trees.score(model, spec, test, target)
         frames.append(scored.select(*LINK_KEYS, "date", "window_start_ts", F.lit(target).alias("target"),
                                     "actual", "prediction"))

@@ -128,7 +128,7 @@ def tree_model(spark: SparkSession, base_dir: str, target: str, tuned: bool = Tr
 
     def write(path):
         model, spec, _ = trees.fit_trees(features, target, params, impute_means=not tuned)
-        trees.save(model, spec, path)
+        trees.save(model, spec, path, spark)
     return registry.cached_artifact(spark, family, fp, write, lambda path: trees.load(spark, path))
 
 
@@ -342,7 +342,7 @@ def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
         for target in TARGETS:
             model, spec = tree_model(spark, base_dir, target)
             path = f"{out}/trees/{target}"
-            trees.save(model, spec, path)
+            trees.save(model, spec, path, spark)
             again, spec2 = trees.load(spark, path)
             test = features.filter(F.col("split") == "test")
             a = trees.score(model, spec, test, target).select("window_start_ts", *LINK_KEYS, "date",

@@ -24,7 +24,8 @@ from wattline.models import registry, trees
 from wattline.models.series import (arima_steps, fit_arima, fit_lstm, long_series, lstm_scores,
                                     score_windows)
 from wattline.operators.evaluation import (eligible_series as eligibility, error_aggregates,
-                                           forecast_errors, select_champion, split_counts)
+                                           forecast_errors, metrics_summary, select_champion,
+                                           split_counts)
 from wattline.operators.features import sequence_samples
 from wattline.operators.joins import bounded_broadcast
 from wattline.plans.forecasting import (SEQ_LEN, build_features, load_kpis, split_series)
@@ -209,15 +210,20 @@ def align_request_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Combined test-error report of the ARIMA, LSTM and tree families."""
-    arima = fit_arima_links(spark, base_dir).filter(F.col("status") == "ok") \
-        .select(F.lit("arima").alias("family"), "target", *LINK_KEYS, *ERRORS)
-    lstm_rows = fit_lstm_links(spark, base_dir) \
-        .select(F.lit("lstm").alias("family"), "target", *LINK_KEYS, *ERRORS)
-    xgb = fit_boosted_trees(spark, base_dir).select(
-        F.lit("xgboost").alias("family"), "target", F.lit(None).cast("string").alias("src_node"),
-        F.lit(None).cast("string").alias("dst_node"), *ERRORS)
-    return arima.unionByName(lstm_rows).unionByName(xgb)
+    """Combined test-error report of the ARIMA, LSTM and tree families.
+
+    Trees are pooled over links, so their rows carry NULL links; a family without a
+    report adds no rows.
+    """
+    reports = {
+        "arima": fit_arima_links(spark, base_dir).filter(F.col("status") == "ok")
+        .select("target", *LINK_KEYS, *ERRORS),
+        "lstm": fit_lstm_links(spark, base_dir).select("target", *LINK_KEYS, *ERRORS),
+        "xgboost": fit_boosted_trees(spark, base_dir).select(
+            "target", F.lit(None).cast("string").alias("src_node"),
+            F.lit(None).cast("string").alias("dst_node"), *ERRORS),
+    }
+    return metrics_summary(reports).select("family", "target", *LINK_KEYS, *ERRORS)
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,7 +4,8 @@ A fit is keyed by the input tables (path, size and modification time of every fi
 and its parameters.  The first job that needs a model fits and writes it under the
 shared checkpoint folder; later jobs over the same inputs read it back, as a
 dependency-tracked pipeline reuses stage outputs.  A marker written after the data
-makes a half-written entry invisible, so a job killed mid-write refits next time.
+names the complete version folder, so a half-written entry stays invisible and a job
+killed mid-write refits next time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import uuid
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
@@ -33,9 +35,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def _touch(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.create(p, True).close()
+def _publish(spark: SparkSession, entry: str, version: str) -> None:
+    """Point the entry's marker at a fully written version folder."""
+    fs, p = _fs(spark, f"{entry}/_COMPLETE")
+    out = fs.create(p, True)
+    out.write(bytearray(version.encode()))
+    out.close()
+
+
+def _published(spark: SparkSession, entry: str) -> str | None:
+    """The version folder the marker names, or None when the entry is not complete."""
+    fs, p = _fs(spark, f"{entry}/_COMPLETE")
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream))
+        version = reader.readLine()
+    finally:
+        stream.close()
+    return f"{entry}/{version}" if version else None
 
 
 def store_root(spark: SparkSession) -> str:
@@ -79,19 +98,29 @@ def entry_path(spark: SparkSession, name: str, fingerprint: str) -> str:
 
 def cached_table(spark: SparkSession, name: str, fingerprint: str,
                  build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored table ``name`` for ``fingerprint``, built and written on first use."""
-    path = entry_path(spark, name, fingerprint)
-    if not path_exists(spark, f"{path}/_COMPLETE"):
-        build().write.mode("overwrite").parquet(f"{path}/data")
-        _touch(spark, f"{path}/_COMPLETE")
-    return spark.read.parquet(f"{path}/data")
+    """The stored table ``name`` for ``fingerprint``, built and written on first use.
+
+    Every writer uses its own version folder and publishes it through the marker, so
+    jobs that build the same entry at once never overwrite each other's files.
+    """
+    entry = entry_path(spark, name, fingerprint)
+    version = _published(spark, entry)
+    if version is None:
+        tag = f"v-{uuid.uuid4().hex[:12]}"
+        build().write.mode("overwrite").parquet(f"{entry}/{tag}")
+        _publish(spark, entry, tag)
+        version = f"{entry}/{tag}"
+    return spark.read.parquet(version)
 
 
 def cached_artifact(spark: SparkSession, name: str, fingerprint: str,
                     write: Callable[[str], None], read: Callable[[str], object]):
     """Any stored artifact (for example an MLlib model): written once, read by every caller."""
-    path = entry_path(spark, name, fingerprint)
-    if not path_exists(spark, f"{path}/_COMPLETE"):
-        write(path)
-        _touch(spark, f"{path}/_COMPLETE")
-    return read(path)
+    entry = entry_path(spark, name, fingerprint)
+    version = _published(spark, entry)
+    if version is None:
+        tag = f"v-{uuid.uuid4().hex[:12]}"
+        write(f"{entry}/{tag}")
+        _publish(spark, entry, tag)
+        version = f"{entry}/{tag}"
+    return read(version)

@@ -237,10 +237,17 @@ def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     return back.select("family", "target", *LINK_KEYS, *ERRORS)
 
 
+def champion_record(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored champion record: per target, the served family with the lowest pooled RMSE."""
+    fp = _inputs(spark, base_dir, ("link_events", "site_kpis"),
+                 {"record": "champion", "families": list(SERVED_FAMILIES)})
+    return registry.cached_table(spark, "champion", fp, lambda: select_champion(
+        error_summary(spark, base_dir), SERVED_FAMILIES))
+
+
 def served_champion(spark: SparkSession, base_dir: str) -> str:
-    """The served family with the lowest pooled RMSE for the energy target (ties: smaller name)."""
-    summary = error_summary(spark, base_dir).filter(F.col("target") == SERVED_TARGET)
-    row = select_champion(summary, SERVED_FAMILIES).first()
+    """The family the champion record names for the energy target (ties: smaller name)."""
+    row = champion_record(spark, base_dir).filter(F.col("target") == SERVED_TARGET).first()
     return row["model_type"] if row else SERVED_FAMILIES[0]
 
 

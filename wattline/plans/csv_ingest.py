@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.operators.csv_series import (alias_target, csv_messages, dropped_lines, file_headers,
                                            ingest_counts, parse_lines, schema_report, tidy_lines,

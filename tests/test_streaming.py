@@ -106,3 +106,19 @@ def test_latest_readings_stream_equals_batch(spark, small):
     got = jobs.stream_latest_readings(spark, small).toPandas()
     want = devices.latest_reading_per_series(spark, small).toPandas()
     assert_same_rows(got, want, ["node_id", "metric"])
+
+
+def test_bridge_stream_restart_loses_and_repeats_nothing(spark, small, tmp_path):
+    rest, table = _split_table(spark, f"{small}/bridge_messages.parquet", tmp_path / "in", "bridge_messages", 0.5)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    schema = spark.read.parquet(f"{small}/bridge_messages.parquet").schema
+    reader = lambda: spark.readStream.schema(schema).parquet(table)
+    jobs.run_bridge_stream(reader(), out, ck).awaitTermination()
+    rest.write.mode("append").parquet(table)
+    jobs.run_bridge_stream(reader(), out, ck).awaitTermination()
+    got = jobs.read_batches(spark, f"{out}/raw", "seq long, topic string, key string, value string").toPandas()
+    assert got["seq"].is_unique
+    want = bridge.message_envelopes(spark, small).toPandas()
+    assert_same_rows(got, want, ["seq"])
+    dead = spark.read.parquet(f"{out}/dead_letter").count()
+    assert dead == bridge.dead_letter_routing(spark, small).filter("route = 'dead_letter'").count()

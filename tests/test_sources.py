@@ -55,8 +55,17 @@ def test_partitioned_overwrite_only_touched(spark, tmp_path):
     first = spark.createDataFrame([("2026-01-01", 1), ("2026-01-02", 2)], "date string, v int")
     sinks.write_partitioned(first, path)
     second = spark.createDataFrame([("2026-01-02", 20)], "date string, v int")
-    sinks.write_partitioned(second, path, only_touched=True)
+    sinks.write_partitioned(second, path, mode="overwrite", only_touched=True)
     rows = sorted((r.date, r.v) for r in spark.read.parquet(path).collect())
     assert [(str(d), v) for d, v in rows] == [("2026-01-01", 1), ("2026-01-02", 20)]
-    sinks.write_partitioned(second, path)
+    sinks.write_partitioned(second, path, mode="overwrite")
+    assert spark.read.parquet(path).count() == 1
+
+
+def test_writers_refuse_an_existing_path_by_default(spark, tmp_path):
+    path = str(tmp_path / "t")
+    df = spark.createDataFrame([("2026-01-01", 1)], "date string, v int")
+    sinks.write_partitioned(df, path)
+    with pytest.raises(Exception):
+        sinks.write_partitioned(df, path)
     assert spark.read.parquet(path).count() == 1

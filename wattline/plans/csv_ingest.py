@@ -20,14 +20,14 @@ def load_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "csv_lines")
 
 
-def write_series(kept: DataFrame, path: str) -> None:
+def write_series(kept: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One clean Parquet output per source file, each sorted by time.
 
     Range partitioning on (file, time) keeps every file's rows in time order across
     tasks while splitting a very large file over several of them.
     """
     (kept.repartitionByRange("source_file", "ts").sortWithinPartitions("source_file", "ts")
-     .write.mode("overwrite").partitionBy("source_file").parquet(path))
+     .write.mode(mode).partitionBy("source_file").parquet(path))
 
 
 def tidy_csv_series(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def tidy_csv_series(spark: SparkSession, base_dir: str) -> DataFrame:
     parsed = parse_lines(lines)
     kept = tidy_lines(parsed).select(*TIDY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     out = work_dir(spark, "tidy_csv")
-    write_series(kept, f"{out}/series")
+    write_series(kept, f"{out}/series", mode="overwrite")
     ingest_counts(file_headers(lines), kept).write.mode("overwrite").parquet(f"{out}/counts")
     kept.unpersist()
     back = spark.read.schema(kept.schema).parquet(f"{out}/series")
@@ -86,19 +86,19 @@ def csv_to_metric_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return to_metric_records(tidy_lines(parse_lines(load_lines(spark, base_dir))))
 
 
-def tidy_csv(spark: SparkSession, raw_dir: str, clean_dir: str) -> DataFrame:
+def tidy_csv(spark: SparkSession, raw_dir: str, clean_dir: str, mode: str = "errorifexists") -> DataFrame:
     """A folder tree of raw CSV files to clean per-file series and row counts.
 
     In order: read every file's lines, find and parse each file's time column, keep the
     first line per time, write one sorted Parquet output per file under
     ``clean_dir/series`` and the rows kept per file and in total under ``clean_dir/counts``.
-    Returns the counts.
+    Returns the counts.  An existing output is an error unless ``mode`` says otherwise.
     """
     from wattline.sources.tables import read_csv_lines
     lines = read_csv_lines(spark, raw_dir)
     kept = tidy_lines(parse_lines(lines)).select(*TIDY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    write_series(kept, f"{clean_dir}/series")
+    write_series(kept, f"{clean_dir}/series", mode=mode)
     counts = ingest_counts(file_headers(lines), kept)
-    counts.write.mode("overwrite").parquet(f"{clean_dir}/counts")
+    counts.write.mode(mode).parquet(f"{clean_dir}/counts")
     kept.unpersist()
     return spark.read.parquet(f"{clean_dir}/counts")

@@ -77,7 +77,7 @@ def gold_link_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute gold windows, overwritten as Parquet partitioned by date."""
     out = work_dir(spark, "gold_5m")
     gold = gold_frame(spark, base_dir)
-    write_partitioned(gold, out)
+    write_partitioned(gold, out, mode="overwrite")
     return read_gold(spark, out, gold)
 
 
@@ -85,7 +85,7 @@ def gold_hourly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly gold windows, overwritten as Parquet partitioned by date."""
     out = work_dir(spark, "gold_1h")
     gold = gold_frame(spark, base_dir, "1 hour")
-    write_partitioned(gold, out)
+    write_partitioned(gold, out, mode="overwrite")
     return read_gold(spark, out, gold)
 
 
@@ -111,7 +111,7 @@ def gold_link_windows_delta(spark: SparkSession, base_dir: str) -> DataFrame:
         gold.write.format("delta").mode("overwrite").option("overwriteSchema", "true") \
             .partitionBy("date").save(out)
     else:
-        write_partitioned(gold, out, fmt=fmt)
+        write_partitioned(gold, out, mode="overwrite", fmt=fmt)
     return read_gold(spark, out, gold, fmt)
 
 

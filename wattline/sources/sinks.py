@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
+def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists",
                       partition_cols: Sequence[str] = ("date",), fmt: str = "parquet",
                       options: dict[str, str] | None = None, only_touched: bool = False) -> None:
     """Write ``df`` clustered by its partition columns.
 
     A rebalance on the partition columns gives few files per partition, while AQE
     splits a partition that is much larger than the rest, so a hot date is written by
-    several tasks instead of one.  ``overwrite`` replaces the whole table, or with
-    ``only_touched`` only the partitions present in ``df``.
+    several tasks instead of one.  By default an existing table is an error; with
+    ``mode="overwrite"`` the caller replaces the whole table, or with ``only_touched``
+    only the partitions present in ``df``.
     """
     cols = list(partition_cols)
     writer_df = df.hint("rebalance", *cols) if cols else df
@@ -28,13 +29,13 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "overwrite",
     writer.save(path)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", by: str | None = None,
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", by: str | None = None,
                 fmt: str = "parquet") -> None:
     """Write a flat table, or one output folder per value of ``by`` (for example a source file)."""
     write_partitioned(df, path, mode, [by] if by else [], fmt)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write rows as JSON lines; NULL fields are written as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 

@@ -34,7 +34,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 #: Characters of a text that are cut into pieces at once.
 SEGMENT = 1 << 16
 #: Short pieces whose tokens are remembered.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 NEVER = 1 << 60
 
 
@@ -197,7 +197,8 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         rows = [pairs.encode(t or "") for t in text.to_pylist()]
         return list_array(np.concatenate([np.zeros(0, np.int32), *rows]), [len(r) for r in rows], pa.int32())
 
-    return docs.drop("ids").withColumn("ids", encode("text"))
+    # Otherwise the encoder would run once for every column made from its result.
+    return docs.drop("ids").withColumn("ids", encode.asNondeterministic()("text"))
 
 
 def decoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:

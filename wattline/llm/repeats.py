@@ -73,25 +73,25 @@ def in_portions(rows, size):
 
 
 def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
-    """Reference blocks that occur a second time: ``id``, ``text_key`` and ``blocks`` of each document."""
+    """Reference blocks that occur a second time: the ``blocks`` of each document ``id``."""
     width = -(-(1 << ANCHOR_BITS) // n_ranges)
 
     def hashed(batches):
         for batch in small_batches(batches):
-            for doc, key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), utf8(batch.column(2))):
+            for doc, text in zip(batch.column(0).to_pylist(), utf8(batch.column(1))):
                 hashes = rolling(word_hashes(text), block, 0x9E3779B97F4A7C15) >> np.uint64(64 - ANCHOR_BITS)
                 if len(hashes) > block:
-                    yield doc, key, hashes
+                    yield doc, hashes
 
     def send(batches):
-        for rows in in_portions(hashed(batches), lambda r: len(r[2])):
-            probes, times = np.unique(np.concatenate([h for _, _, h in rows]), return_counts=True)
+        for rows in in_portions(hashed(batches), lambda r: len(r[1])):
+            probes, times = np.unique(np.concatenate([h for _, h in rows]), return_counts=True)
             probes = np.repeat(probes, np.minimum(times, 2))
-            refs = [h[::block] for _, _, h in rows]
+            refs = [h[::block] for _, h in rows]
             ref = np.concatenate(refs)
             owner = np.repeat(np.arange(len(rows)), [len(r) for r in refs])
             number = np.concatenate([np.arange(len(r)) for r in refs])
-            ids, keys = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+            ids = np.array([r[0] for r in rows])
             order = np.argsort(ref, kind="stable")
             ref, owner, number = ref[order], owner[order], number[order]
             edges = np.minimum(np.arange(n_ranges + 1, dtype=np.uint64) * np.uint64(width), np.uint64(1 << ANCHOR_BITS))
@@ -100,9 +100,9 @@ def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 mine, r = probes[cuts[i]:cuts[i + 1]], slice(ref_cuts[i], ref_cuts[i + 1])
                 out.append((i, packed(np.diff(mine, prepend=np.uint64(0))), packed(np.diff(ref[r], prepend=np.uint64(0))),
-                            packed(ids[owner[r]]), packed(keys[owner[r]]), packed(number[r])))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 5)],
-                                             ["range", "probes", "refs", "ids", "keys", "numbers"])
+                            packed(ids[owner[r]]), packed(number[r])))
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 4)],
+                                             ["range", "probes", "refs", "ids", "numbers"])
 
     def search(group: pa.Table) -> pa.Table:
         columns = {n: [unpacked(x) for x in group[n].to_pylist()] for n in group.column_names[1:]}
@@ -111,20 +111,19 @@ def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
         refs = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in columns["refs"]])
         at = np.minimum(np.searchsorted(twice, refs), max(len(twice) - 1, 0))
         hit = twice[at] == refs if len(twice) else np.zeros(len(refs), bool)
-        ids, keys, numbers = (np.concatenate(columns[n])[hit].view(np.int64) for n in ("ids", "keys", "numbers"))
-        order = np.lexsort((keys, ids))
-        ids, keys, numbers = ids[order], keys[order], numbers[order]
-        first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]) if len(ids) else np.zeros(0, int)
-        return pa.table([pa.array(ids[first]), pa.array(keys[first]),
-                         list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())], ["id", "text_key", "blocks"])
+        ids, numbers = (np.concatenate(columns[n])[hit].view(np.int64) for n in ("ids", "numbers"))
+        order = np.argsort(ids, kind="stable")
+        ids, numbers = ids[order], numbers[order]
+        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, int)
+        return pa.table([pa.array(ids[first]), list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())], ["id", "blocks"])
 
-    sent = map_batches(texts, send, "range int, probes binary, refs binary, ids binary, keys binary, numbers binary")
-    hits = sent.groupBy("range").applyInArrow(search, "id long, text_key long, blocks array<int>")
-    return hits.groupBy("id", "text_key").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
+    sent = map_batches(texts.select("id", "text"), send, "range int, probes binary, refs binary, ids binary, numbers binary")
+    hits = sent.groupBy("range").applyInArrow(search, "id long, blocks array<int>")
+    return hits.groupBy("id").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
 
 
 def repeated_passages(anchored: DataFrame, window: int) -> DataFrame:
-    """``id``, ``text_key`` and ``starts`` of the passages that start earlier elsewhere.
+    """For each ``id`` the passages that start earlier elsewhere: their ``starts`` by ``text_key``.
 
     ``anchored`` has ``id``, ``text_key``, ``text`` and the numbers of its anchor
     ``blocks``.  Each task settles the repeats among its own documents and sends on only
@@ -137,9 +136,7 @@ def repeated_passages(anchored: DataFrame, window: int) -> DataFrame:
             for doc, key, text, blocks in zip(*(batch.column(i).to_pylist() for i in (0, 1)), utf8(batch.column(2)), batch.column(3).to_pylist()):
                 words = word_hashes(text)
                 starts = np.arange(max(0, len(words) - window + 1))
-                marked = np.zeros(len(words) // block + 2, dtype=bool)
-                marked[blocks] = True
-                starts = starts[marked[-(-starts // block)]]
+                starts = starts[np.isin(-(-starts // block), blocks)]
                 hashes = [rolling(words, window, f)[starts] for f in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
                 yield np.full(len(starts), doc), np.full(len(starts), key), starts, *hashes
 
@@ -152,17 +149,19 @@ def repeated_passages(anchored: DataFrame, window: int) -> DataFrame:
             same = np.r_[False, (one[1:] == one[:-1]) & (two[1:] == two[:-1])] if len(one) else np.zeros(0, bool)
             head = np.maximum.accumulate(np.where(same, 0, np.arange(len(one))))
             later = same & ((ids != ids[head]) | (starts != starts[head]))
-            # A settled repeat needs no comparison; its own place spreads it over the tasks.
-            one = np.where(later, ids * 1_000_003 + starts, one.view(np.int64))
+            # A settled repeat needs no comparison: it stays with its document's others.
+            one, two = np.where(later, ids, one.view(np.int64)), np.where(later, -1, two)
+            back = np.argsort(order)  # rows of one document together take little space
             yield pa.RecordBatch.from_arrays(
-                [pa.array(one), pa.array(np.where(later, -1, two)), pa.array(ids), pa.array(keys), pa.array(starts.astype(np.int32)), pa.array(later)],
+                [pa.array(c[back]) for c in (one, two, ids, keys, starts.astype(np.int32), later)],
                 ["one", "two", "id", "text_key", "start", "later"])
 
     sent = map_batches(anchored, send, "one long, two long, id long, text_key long, start int, later boolean")
     place = F.struct("id", "start")
     first = F.min(place).over(Window.partitionBy("one", "two"))
     repeats = sent.withColumn("first", first).where(F.col("later") | (place > F.col("first")))
-    return repeats.groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"))
+    starts = repeats.groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"))
+    return starts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "starts"))).alias("starts"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -179,8 +178,8 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     texts = docs.select(known_id("doc_id").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     hits = anchors(texts, window // 2, -(-size // BYTES_PER_RANGE) or 1)
-    spread = texts.repartition("id", "text_key")  # both joins read this one exchange
-    found = repeated_passages(spread.join(hits, ["id", "text_key"]).select("id", "text_key", "text", "blocks"), window)
+    spread = texts.repartition("id")  # both joins read this one exchange
+    found = repeated_passages(spread.join(hits, "id").select("id", "text_key", "text", "blocks"), window)
 
     def cut(batches):
         for batch in small_batches(batches):
@@ -198,7 +197,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(totals, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                                              ["id", "n_words", "n_removed", "kept"])
 
-    joined = spread.join(found, ["id", "text_key"], "left").select("id", "text", "starts")
+    joined = spread.join(found, "id", "left").select("id", "text", F.element_at("starts", F.col("text_key")).alias("starts"))
     return map_batches(joined, cut, "id long, n_words long, n_removed long, kept string").select(
         original_id("id").alias("doc_id"), "n_words", "n_removed", "kept")
 

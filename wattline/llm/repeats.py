@@ -16,7 +16,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattline.llm.common import known_id, list_array, map_batches, original_id, read_documents, small_batches, utf8
@@ -72,9 +72,23 @@ def in_portions(rows, size):
         yield held
 
 
+def range_cuts(hashes: np.ndarray, bits: int, n_ranges: int) -> np.ndarray:
+    """Where each of ``n_ranges`` equal ranges of ``bits``-bit values begins and ends in sorted hashes."""
+    edges = np.array([(i << bits) // n_ranges for i in range(1, n_ranges)], dtype=np.uint64)
+    return np.r_[0, np.searchsorted(hashes, edges), len(hashes)]
+
+
+def lists_by_document(ids: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> list[pa.Array]:
+    """The numbers of each (id, key) as one list: arrays of ids, keys and lists."""
+    order = np.lexsort((keys, ids))
+    ids, keys, numbers = ids[order], keys[order], numbers[order]
+    first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]) if len(ids) else np.zeros(0, int)
+    lists = list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())
+    return [pa.array(ids[first]), pa.array(keys[first]), lists]
+
+
 def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
     """Reference blocks that occur a second time: the ``blocks`` of each document ``id``."""
-    width = -(-(1 << ANCHOR_BITS) // n_ranges)
 
     def hashed(batches):
         for batch in small_batches(batches):
@@ -94,8 +108,7 @@ def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
             ids = np.array([r[0] for r in rows])
             order = np.argsort(ref, kind="stable")
             ref, owner, number = ref[order], owner[order], number[order]
-            edges = np.minimum(np.arange(n_ranges + 1, dtype=np.uint64) * np.uint64(width), np.uint64(1 << ANCHOR_BITS))
-            cuts, ref_cuts = np.searchsorted(probes, edges), np.searchsorted(ref, edges)
+            cuts, ref_cuts = (range_cuts(x, ANCHOR_BITS, n_ranges) for x in (probes, ref))
             out = []
             for i in np.flatnonzero(np.diff(cuts)).tolist():
                 mine, r = probes[cuts[i]:cuts[i + 1]], slice(ref_cuts[i], ref_cuts[i + 1])
@@ -112,24 +125,24 @@ def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
         at = np.minimum(np.searchsorted(twice, refs), max(len(twice) - 1, 0))
         hit = twice[at] == refs if len(twice) else np.zeros(len(refs), bool)
         ids, numbers = (np.concatenate(columns[n])[hit].view(np.int64) for n in ("ids", "numbers"))
-        order = np.argsort(ids, kind="stable")
-        ids, numbers = ids[order], numbers[order]
-        first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.zeros(0, int)
-        return pa.table([pa.array(ids[first]), list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())], ["id", "blocks"])
+        ids, _, blocks = lists_by_document(ids, np.zeros(len(ids), int), numbers)
+        return pa.table([ids, blocks], ["id", "blocks"])
 
     sent = map_batches(texts.select("id", "text"), send, "range int, probes binary, refs binary, ids binary, numbers binary")
     hits = sent.groupBy("range").applyInArrow(search, "id long, blocks array<int>")
     return hits.groupBy("id").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
 
 
-def repeated_passages(anchored: DataFrame, window: int) -> DataFrame:
+def repeated_passages(anchored: DataFrame, window: int, n_ranges: int) -> DataFrame:
     """For each ``id`` the passages that start earlier elsewhere: their ``starts`` by ``text_key``.
 
     ``anchored`` has ``id``, ``text_key``, ``text`` and the numbers of its anchor
-    ``blocks``.  Each task settles the repeats among its own documents and sends on only
-    the first of equal passages, so a passage of many documents does not gather anywhere.
+    ``blocks``.  Each task settles the repeats among its own documents and compares only
+    the first of equal passages with other tasks', so a passage of many documents does not
+    gather anywhere.
     """
     block = window // 2
+    names = ["one", "two", "ids", "keys", "starts", "settled_ids", "settled_keys", "settled_starts"]
 
     def candidates(batches):
         for batch in small_batches(batches):
@@ -137,30 +150,43 @@ def repeated_passages(anchored: DataFrame, window: int) -> DataFrame:
                 words = word_hashes(text)
                 starts = np.arange(max(0, len(words) - window + 1))
                 starts = starts[np.isin(-(-starts // block), blocks)]
-                hashes = [rolling(words, window, f)[starts] for f in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)]
-                yield np.full(len(starts), doc), np.full(len(starts), key), starts, *hashes
+                one, two = (rolling(words, window, f)[starts] for f in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9))
+                yield np.full(len(starts), doc), np.full(len(starts), key), starts, one, two >> np.uint64(32)
+
+    def compared(ids, keys, starts, one, two):
+        """The passages sorted by content and place, and which of them repeat an earlier one."""
+        order = np.lexsort((starts, ids, two, one))
+        ids, keys, starts, one, two = (c[order] for c in (ids, keys, starts, one, two))
+        same = np.r_[False, (one[1:] == one[:-1]) & (two[1:] == two[:-1])][:len(one)]
+        head = np.maximum.accumulate(np.where(same, 0, np.arange(len(one)))) if len(one) else same.astype(int)
+        return ids, keys, starts, one, two, same & ((ids != ids[head]) | (starts != starts[head]))
 
     def send(batches):
         for rows in in_portions(candidates(batches), lambda r: len(r[2])):
-            ids, keys, starts, one, two = (np.concatenate(c) for c in zip(*rows))
-            two = (two >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((starts, ids, two, one))
-            ids, keys, starts, one, two = (c[order] for c in (ids, keys, starts, one, two))
-            same = np.r_[False, (one[1:] == one[:-1]) & (two[1:] == two[:-1])] if len(one) else np.zeros(0, bool)
-            head = np.maximum.accumulate(np.where(same, 0, np.arange(len(one))))
-            later = same & ((ids != ids[head]) | (starts != starts[head]))
-            # A settled repeat needs no comparison: it stays with its document's others.
-            one, two = np.where(later, ids, one.view(np.int64)), np.where(later, -1, two)
-            back = np.argsort(order)  # rows of one document together take little space
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c[back]) for c in (one, two, ids, keys, starts.astype(np.int32), later)],
-                ["one", "two", "id", "text_key", "start", "later"])
-
-    sent = map_batches(anchored, send, "one long, two long, id long, text_key long, start int, later boolean")
-    place = F.struct("id", "start")
-    first = F.min(place).over(Window.partitionBy("one", "two"))
-    repeats = sent.withColumn("first", first).where(F.col("later") | (place > F.col("first")))
-    starts = repeats.groupBy("id", "text_key").agg(F.collect_list("start").alias("starts"))
+            *columns, later = compared(*(np.concatenate(c) for c in zip(*rows)))
+            ids, keys, starts, one, two = (c[~later] for c in columns)
+            settled = [c[later][np.argsort(columns[0][later], kind="stable")] for c in columns[:3]]
+            cuts, settled_cuts = range_cuts(one, 64, n_ranges), np.linspace(0, later.sum(), n_ranges + 1).astype(int)
+            out = []
+            for i in range(n_ranges):
+                own, done = slice(cuts[i], cuts[i + 1]), slice(settled_cuts[i], settled_cuts[i + 1])
+                if own.stop > own.start or done.stop > done.start:
+                    out.append((i, packed(np.diff(one[own], prepend=np.uint64(0))),
+                                *(packed(c[own]) for c in (two, ids, keys, starts)), *(packed(c[done]) for c in settled)))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), [pa.int32()] + [pa.binary()] * 8)], ["range", *names])
+
+    def search(group: pa.Table) -> pa.Table:
+        columns = {n: [unpacked(x) for x in group[n].to_pylist()] for n in names}
+        columns["one"] = [np.cumsum(x, dtype=np.uint64) for x in columns["one"]]
+        one, two, ids, keys, starts, *settled = (np.concatenate(columns[n]) for n in names)
+        ids, keys, starts, _, _, later = compared(ids.view(np.int64), keys, starts, one, two)
+        found = [np.concatenate([new[later], old.view(np.int64)]) for new, old in zip((ids, keys.view(np.int64), starts.view(np.int64)), settled)]
+        return pa.table(lists_by_document(*found), ["id", "text_key", "starts"])
+
+    sent = map_batches(anchored, send, "range int, " + ", ".join(f"{n} binary" for n in names))
+    repeats = sent.groupBy("range").applyInArrow(search, "id long, text_key long, starts array<int>")
+    starts = repeats.groupBy("id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
     return starts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "starts"))).alias("starts"))
 
 
@@ -175,11 +201,13 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(known_id("doc_id").alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    # The key tells texts apart that share an id.
+    texts = docs.select(known_id("doc_id").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("text_key"), text.alias("text"))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    hits = anchors(texts, window // 2, -(-size // BYTES_PER_RANGE) or 1)
+    n_ranges = -(-size // BYTES_PER_RANGE) or 1
+    hits = anchors(texts, window // 2, n_ranges)
     spread = texts.repartition("id")  # both joins read this one exchange
-    found = repeated_passages(spread.join(hits, "id").select("id", "text_key", "text", "blocks"), window)
+    found = repeated_passages(spread.join(hits, "id").select("id", "text_key", "text", "blocks"), window, n_ranges)
 
     def cut(batches):
         for batch in small_batches(batches):

@@ -78,13 +78,32 @@ def range_cuts(hashes: np.ndarray, bits: int, n_ranges: int) -> np.ndarray:
     return np.r_[0, np.searchsorted(hashes, edges), len(hashes)]
 
 
-def lists_by_document(ids: np.ndarray, keys: np.ndarray, numbers: np.ndarray) -> list[pa.Array]:
-    """The numbers of each (id, key) as one list: arrays of ids, keys and lists."""
-    order = np.lexsort((keys, ids))
-    ids, keys, numbers = ids[order], keys[order], numbers[order]
-    first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])]) if len(ids) else np.zeros(0, int)
-    lists = list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())
-    return [pa.array(ids[first]), pa.array(keys[first]), lists]
+def by_documents(ids: np.ndarray, keys: np.ndarray, numbers: np.ndarray, n_parts: int) -> pa.Table:
+    """Packed (id, key, number) triples, one row for each part of the ids."""
+    part = (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)) % np.uint64(n_parts)
+    order = np.lexsort((numbers, ids, part))
+    part, columns = part[order], [c[order] for c in (ids, keys, numbers)]
+    first = np.flatnonzero(np.r_[True, part[1:] != part[:-1]][:len(part)])
+    ends = np.r_[first[1:], len(part)]
+    packs = [pa.array([packed(c[a:b]) for a, b in zip(first, ends)], pa.binary()) for c in columns]
+    return pa.table([pa.array(part[first].astype(np.int32)), *packs], ["part", "ids", "keys", "numbers"])
+
+
+def listed(triples: DataFrame) -> DataFrame:
+    """``id``, ``text_key`` and the list of ``numbers`` from rows of ``by_documents``."""
+
+    def unpack(group: pa.Table) -> pa.Table:
+        ids, keys, numbers = (np.concatenate([unpacked(x) for x in group[n].to_pylist()]).view(np.int64) for n in ("ids", "keys", "numbers"))
+        order = np.lexsort((keys, ids))
+        ids, keys, numbers = ids[order], keys[order], numbers[order]
+        first = np.flatnonzero(np.r_[True, (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])])
+        lists = list_array(numbers.astype(np.int32), np.diff(np.r_[first, len(ids)]), pa.int32())
+        return pa.table([pa.array(ids[first]), pa.array(keys[first]), lists], ["id", "text_key", "numbers"])
+
+    return triples.groupBy("part").applyInArrow(unpack, "id long, text_key long, numbers array<int>")
+
+
+TRIPLES = "part int, ids binary, keys binary, numbers binary"
 
 
 def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
@@ -125,12 +144,10 @@ def anchors(texts: DataFrame, block: int, n_ranges: int) -> DataFrame:
         at = np.minimum(np.searchsorted(twice, refs), max(len(twice) - 1, 0))
         hit = twice[at] == refs if len(twice) else np.zeros(len(refs), bool)
         ids, numbers = (np.concatenate(columns[n])[hit].view(np.int64) for n in ("ids", "numbers"))
-        ids, _, blocks = lists_by_document(ids, np.zeros(len(ids), int), numbers)
-        return pa.table([ids, blocks], ["id", "blocks"])
+        return by_documents(ids, np.zeros(len(ids), np.int64), numbers, n_ranges)
 
     sent = map_batches(texts.select("id", "text"), send, "range int, probes binary, refs binary, ids binary, numbers binary")
-    hits = sent.groupBy("range").applyInArrow(search, "id long, blocks array<int>")
-    return hits.groupBy("id").agg(F.flatten(F.collect_list("blocks")).alias("blocks"))
+    return listed(sent.groupBy("range").applyInArrow(search, TRIPLES)).select("id", F.col("numbers").alias("blocks"))
 
 
 def repeated_passages(anchored: DataFrame, window: int, n_ranges: int) -> DataFrame:
@@ -182,12 +199,11 @@ def repeated_passages(anchored: DataFrame, window: int, n_ranges: int) -> DataFr
         one, two, ids, keys, starts, *settled = (np.concatenate(columns[n]) for n in names)
         ids, keys, starts, _, _, later = compared(ids.view(np.int64), keys, starts, one, two)
         found = [np.concatenate([new[later], old.view(np.int64)]) for new, old in zip((ids, keys.view(np.int64), starts.view(np.int64)), settled)]
-        return pa.table(lists_by_document(*found), ["id", "text_key", "starts"])
+        return by_documents(*found, n_ranges)
 
     sent = map_batches(anchored, send, "range int, " + ", ".join(f"{n} binary" for n in names))
-    repeats = sent.groupBy("range").applyInArrow(search, "id long, text_key long, starts array<int>")
-    starts = repeats.groupBy("id", "text_key").agg(F.flatten(F.collect_list("starts")).alias("starts"))
-    return starts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "starts"))).alias("starts"))
+    starts = listed(sent.groupBy("range").applyInArrow(search, TRIPLES))
+    return starts.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("text_key", "numbers"))).alias("starts"))
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -33,6 +33,16 @@ def test_fingerprints_of_odd_texts(texts):
     assert len(sk.read(got[6])) == 1
 
 
+def test_likeness_column_equals_the_function(texts):
+    rng = random.Random(7)
+    rows = [" ".join(str(rng.randrange(400)) for _ in range(n)) for n in (0, 3, 300)] + ["same start " + "x y z " * 5]
+    rows += [rows[2] + " and more " + rows[1], rows[2]]
+    docs = texts(rows).select("doc_id", sk.fingerprint("text").alias("f"))
+    pairs = docs.crossJoin(docs.select(docs.f.alias("g"))).select("f", "g", sk.likeness("f", "g").alias("near"))
+    for r in pairs.collect():
+        assert r.near == pytest.approx(sk.resemblance(sk.read(r.f), sk.read(r.g)))
+
+
 def test_parts_merge_to_the_sketch_of_the_whole(texts):
     rng = random.Random(4)
     rows = [" ".join(str(rng.randrange(10 ** 6)) for _ in range(60)) for _ in range(90)] + [None]

@@ -8,20 +8,19 @@ made from the sketches of the parts alone.
 
 from __future__ import annotations
 
-import base64
-
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import StringType
 
-from wattline.llm.common import map_batches, utf8
+from wattline.llm.common import map_batches, small_batches, utf8
 
 SHINGLE_WORDS = 5
-#: Hashes that a sketch keeps.
+#: Hashes that a sketch keeps, and their bits.
 SIZE = 128
+BITS = 48
 
 
 def bottom(values: np.ndarray, size: int = SIZE) -> np.ndarray:
@@ -36,22 +35,22 @@ def sketch(text: bytes) -> np.ndarray:
     """Sketch of a UTF-8 text; fewer words than a shingle count as one, no words as none."""
     words = text.split()
     shingles = zip(*(words[i:] for i in range(min(SHINGLE_WORDS, len(words)))))
-    return bottom(np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, shingles)), dtype=np.uint64))
+    return bottom(np.fromiter(map(xxhash.xxh3_64_intdigest, map(b" ".join, shingles)), dtype=np.uint64) >> np.uint64(64 - BITS))
 
 
 def written(values: np.ndarray) -> str:
-    """A sketch as text."""
-    return base64.b64encode(values.astype(">u8").tobytes()).decode()
+    """A sketch as text: its hashes in hexadecimal, with spaces between them."""
+    return " ".join([f"{v:012x}" for v in values.tolist()])
 
 
 def read(text: str | None) -> np.ndarray:
     """The sketch that ``written`` was given; null is an empty one."""
-    return np.frombuffer(base64.b64decode(text or ""), dtype=">u8").astype(np.uint64)
+    return np.array([int(v, 16) for v in (text or "").split()], dtype=np.uint64)
 
 
 def distinct_shingles(a: np.ndarray) -> float:
     """Estimated number of distinct shingles; exact below the sketch size."""
-    return float(len(a)) if len(a) < SIZE else (SIZE - 1) * 2.0 ** 64 / (float(a[-1]) + 1)
+    return float(len(a)) if len(a) < SIZE else (SIZE - 1) * 2.0 ** BITS / (float(a[-1]) + 1)
 
 
 def resemblance(a: np.ndarray, b: np.ndarray) -> float:
@@ -71,13 +70,16 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
 @F.arrow_udf(StringType())
 def fingerprint(text: pa.Array) -> pa.Array:
     """Sketch of each text; equal texts have equal ones, and null counts as empty."""
-    return pa.array([written(sketch(t)) for t in utf8(text)], pa.string())
+    parts = small_batches([pa.RecordBatch.from_arrays([text], ["text"])], 2 << 20)
+    return pa.array([written(sketch(t)) for part in parts for t in utf8(part.column(0))], pa.string())
 
 
-@F.arrow_udf(DoubleType())
-def likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Estimated resemblance of two fingerprints, from 0 to 1."""
-    return pa.array([resemblance(read(x), read(y)) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+def likeness(a: str, b: str) -> Column:
+    """``resemblance`` of two fingerprint columns, as a column."""
+    one, two = (F.array_remove(F.split(c, " "), "") for c in (a, b))
+    union = F.slice(F.array_sort(F.array_union(one, two)), 1, SIZE)
+    both = F.size(F.array_intersect(F.array_intersect(one, two), union))
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(both / F.size(union))
 
 
 def merged(prints: DataFrame, part: str | Column, parts_at_once: int = 1024) -> DataFrame:

@@ -72,19 +72,16 @@ class BytePairs:
     def merge(self, data: bytes) -> list[int]:
         """Tokens of ``data``, taken as a whole."""
         tokens = [self.byte_ids[b] for b in data]
-        while len(tokens) > 1:
-            rank = min(map(self.ranks.get, pairwise(tokens), repeat(NEVER)))
-            if rank == NEVER:
-                break
-            out, at = [], 0
-            while at < len(tokens):
-                if at + 1 < len(tokens) and self.ranks.get((tokens[at], tokens[at + 1])) == rank:
-                    out.append(self.merged[rank])
-                    at += 2
-                else:
-                    out.append(tokens[at])
-                    at += 1
-            tokens = out
+        rank_of = self.ranks.get
+        ranks = list(map(rank_of, pairwise(tokens), repeat(NEVER)))
+        while ranks and (rank := min(ranks)) != NEVER:
+            at = ranks.index(rank)
+            tokens[at:at + 2] = [self.merged[rank]]
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((tokens[at - 1], tokens[at]), NEVER)
+            if at < len(ranks):
+                ranks[at] = rank_of((tokens[at], tokens[at + 1]), NEVER)
         return tokens
 
     def stream(self, chunks):

@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     width = max_width(lines)
     headers = bounded_broadcast(file_headers(lines, width))
     data = lines.filter(F.col("line_no") > 1).join(headers, "source_file")
-    blank = F.trim(F.col("line")) == ""
+    blank = ~F.col("line").rlike("\\S")
     fields = split_fields(F.col("line"), width)
     out = data.select("source_file", "line_no", "line", "header", "time_pos", "time_name",
                       "target_name", "has_time_name", blank.alias("blank"), fields.alias("values"))
@@ -206,10 +206,11 @@ COLUMN_METRICS = {
 
 
 def to_metric_records(kept: DataFrame, specs: dict[str, tuple[str, str, str]] | None = None) -> DataFrame:
-    """Wide tidy lines to long metric records, one per numeric field with a known meaning.
+    """Wide tidy lines to long metric records, one per numeric field.
 
-    The node and site come from the file path ``raw/<site>/<node>/...``; labels carry
-    the source file, the raw column and the line.  Fields that are not numbers (such as
+    Columns without a known meaning keep their name as metric, with subsystem ``other``
+    and no unit.  The node and site come from the file path ``raw/<site>/<node>/...`` and
+    are NULL where it is shorter; labels carry the source file, the raw column and the line.  Fields that are not numbers (such as
     a metric-type tag) are not readings and produce no record.
     """
     specs = specs or COLUMN_METRICS
@@ -219,10 +220,11 @@ def to_metric_records(kept: DataFrame, specs: dict[str, tuple[str, str, str]] |
                                                              F.lit(unit).alias("unit")))])
     parts = F.split(F.col("source_file"), "/")
     exploded = kept.select("source_file", "line_no", "ts", F.explode("fields").alias("column", "text"))
-    spec = F.try_element_at(lookup, F.col("column"))
+    unlisted = F.struct(F.lit("other").alias("subsystem"), F.col("column").alias("metric"), F.lit(None).cast("string").alias("unit"))
+    spec = F.coalesce(F.try_element_at(lookup, F.col("column")), unlisted)
     value = F.when(F.col("text").rlike(_DECIMAL), F.col("text").cast("double"))
-    return exploded.filter(spec.isNotNull() & value.isNotNull()).select(
-        F.element_at(parts, -3).alias("site"), F.element_at(parts, -2).alias("node_id"),
+    return exploded.filter(value.isNotNull()).select(
+        F.try_element_at(parts, F.lit(-3)).alias("site"), F.try_element_at(parts, F.lit(-2)).alias("node_id"),
         spec["subsystem"].alias("subsystem"), spec["metric"].alias("metric"),
         iso_z("ts").alias("ts"), value.alias("value"), spec["unit"].alias("unit"),
         F.create_map(F.lit("source_file"), F.col("source_file"), F.lit("column"), F.col("column"),

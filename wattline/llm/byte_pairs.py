@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import list_array, read_documents
+from wattline.llm.common import list_array, read_documents, small_batches
 from wattline.session import ship_package
 
 #: How byte-level tokenizers cut text into pieces; merges never cross a cut.
@@ -34,7 +34,7 @@ PIECES = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p
 #: Characters of a text that are cut into pieces at once.
 SEGMENT = 1 << 16
 #: Short pieces whose tokens are remembered.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 NEVER = 1 << 60
 
 
@@ -191,8 +191,11 @@ def encoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     @F.arrow_udf("array<int>")
     def encode(text: pa.Array) -> pa.Array:
         pairs = byte_pairs(tokenizer_json)
-        rows = [pairs.encode(t or "") for t in text.to_pylist()]
-        return list_array(np.concatenate([np.zeros(0, np.int32), *rows]), [len(r) for r in rows], pa.int32())
+        out = []
+        for part in small_batches([pa.RecordBatch.from_arrays([text], ["text"])], 2 << 20):
+            rows = [pairs.encode(t or "") for t in part.column(0).to_pylist()]
+            out.append(list_array(np.concatenate(rows), [len(r) for r in rows], pa.int32()))
+        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     # Otherwise the encoder would run once for every column made from its result.
     return docs.drop("ids").withColumn("ids", encode.asNondeterministic()("text"))
@@ -208,8 +211,12 @@ def decoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     @F.arrow_udf("string")
     def decode(ids: pa.Array) -> pa.Array:
         pairs = byte_pairs(tokenizer_json)
-        flat, ends = ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().fill_null(0).to_numpy())
-        return pa.array([pairs.decode(flat[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.string())
+        out = []
+        for part in small_batches([pa.RecordBatch.from_arrays([ids], ["ids"])], 4 << 20):
+            some = part.column(0)
+            flat, ends = some.flatten().to_numpy(), np.cumsum(some.value_lengths().fill_null(0).to_numpy())
+            out.append(pa.array([pairs.decode(flat[a:b]) for a, b in zip(np.r_[0, ends[:-1]], ends)], pa.string()))
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
     return docs.drop("decoded").withColumn("decoded", decode("ids"))
 

@@ -169,3 +169,26 @@ def test_apply_aliases_first_present_wins(spark):
     df = spark.createDataFrame([(1.0, 2.0, 3.0)], "pwr double, power double, ts double")
     out = apply_aliases(df, {"target": TARGET_ALIASES})
     assert out.columns == ["pwr", "target", "ts"]
+
+
+def test_wide_lines_blank_names_quoted_spaces_and_tabs(spark, tmp_path):
+    # Made-up CSV lines: a nameless time column, a very wide line, quoted spaces, a lone tab.
+    rows = [("a.csv", 1, ',v,,"say ""x"""'), ("a.csv", 2, '2026-01-01T00:00:00Z," 1 ",7,"a ""b"", c"'),
+            ("a.csv", 3, "\t"), ("a.csv", 4, "x" + "," * 5000), ("a.csv", 5, "2026-01-02T00:00:00Z")]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    df.write.parquet(str(tmp_path / "csv_lines.parquet"))
+    tidy = {r.line_no: r.fields for r in csv_ingest.tidy_csv_series(spark, str(tmp_path)).collect()}
+    assert tidy == {2: {"v": "1", 'say "x"': 'a "b", c'}, 5: {"v": None, 'say "x"': None}}
+    dropped = {(r.line_no, r.reason) for r in csv_ingest.csv_dropped_rows(spark, str(tmp_path)).collect()}
+    assert dropped == {(3, "blank"), (4, "bad_time")}
+    sent = {r.line_no: json.loads(r.value) for r in csv_ingest.publish_csv_records(spark, str(tmp_path)).collect()}
+    assert sent[2] == {"": "2026-01-01T00:00:00Z", "v": "1", 'say "x"': 'a "b", c'}
+
+
+def test_alias_keeps_an_existing_target_column(spark, tmp_path):
+    # Made-up file with two power columns.
+    rows = [("a.csv", 1, "ts,target,rapl_power_total_watts"), ("a.csv", 2, "2026-01-01T00:00:00Z,5,7")]
+    df = spark.createDataFrame(rows, "source_file string, line_no bigint, line string")
+    df.write.parquet(str(tmp_path / "csv_lines.parquet"))
+    row = csv_ingest.aliased_csv_series(spark, str(tmp_path)).first()
+    assert row.fields == {"target": "7", "target_original": "5"} and row.alias_from == "rapl_power_total_watts"

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck
@@ -64,6 +65,56 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     assert_same_rows(inc, full, GOLD_KEYS)
 
 
+def _event(exec_id, src, start, energy=1.0):
+    """A made-up transfer from ``src`` to n2."""
+    return (exec_id, src, "n2", start, None, 10.0, 50.0, 5.0, 1.0, 3.0, 0.0, (0.5, 0.25, energy, 40.0))
+
+
+def _event_table(spark, folder, rows):
+    from wattline.schemas import LINK_EVENT
+    spark.createDataFrame(rows, LINK_EVENT).coalesce(1).write.parquet(f"{folder}/link_events.parquet")
+    return str(folder)
+
+
+def test_incremental_refresh_drops_emptied_dates_and_leaves_others(spark, tmp_path):
+    # Made-up events: x moves from 5 to 4 February; rows without an id stay in batch 1's favour.
+    base = _event_table(spark, tmp_path, [
+        _event("x", "n1", "2026-02-05T10:00:00Z"), _event(None, "n1", "2026-02-01T10:00:00Z"),
+        _event("y", "n1", "2026-02-02T10:00:00Z"),
+        _event("x", "n1", "2026-02-04T10:00:00Z"), _event(None, "n1", "2026-02-03T10:00:00Z"),
+        _event("z", "n1", "2026-02-03T11:00:00Z")])
+    inc = links.gold_incremental_refresh(spark, base).toPandas()
+    assert_same_rows(inc, links.gold_link_windows(spark, base).toPandas(), GOLD_KEYS, columns=GOLD_COLUMNS[:-1])
+    stamps = inc.groupby(inc["date"].astype(str))["ingested_at_ts"].max()
+    assert list(stamps.index) == ["2026-02-01", "2026-02-02", "2026-02-03", "2026-02-04"]
+    assert stamps.iloc[:2].max() < stamps.iloc[2:].min()
+
+
+def test_gold_job_replaces_appends_and_keeps_node_names(spark, tmp_path):
+    # Made-up events with node names that folder names do not keep: empty text, leading zeros.
+    rows = [_event(str(i), src, "2026-02-05T10:00:00Z") for i, src in enumerate(["", "007", " A", "a"])]
+    source = _event_table(spark, tmp_path, rows)
+    spark.read.parquet(f"{source}/link_events.parquet").write.json(f"{source}/in/part1")
+    out = str(tmp_path / "gold")
+    how = {"window": "1 hour", "partition_cols": ["src_node"]}
+    for mode, times in (("overwrite", 1), ("append", 2), ("overwrite", 1)):
+        got = links.gold_job(spark, f"{source}/in/part*/*.json", out, mode=mode, **how)
+        assert sorted(r.src_node for r in got.collect()) == sorted(["", "007", " A", "a"] * times)
+    assert {r.src_node for r in links.link_series_export(spark, source).collect()} == {"", "007", " A", "a"}
+    with pytest.raises(RuntimeError, match="Delta"):
+        links.gold_job(spark, f"{source}/in/part*/*.json", str(tmp_path / "delta"), fmt="delta")
+    appended = links.gold_job_append(spark, source)
+    assert appended.columns == GOLD_COLUMNS and appended.count() == 4
+
+
+def test_gap_alerts_keep_links_past_the_factor(spark, small):
+    from wattline.plans import energy
+    got = energy.link_gap_alerts(spark, small).toPandas()
+    assert len(got) and ((got.ratio > 1.25) == (got.direction == "above")).all()
+    assert ((got.ratio > 1.25) | (got.ratio < 0.8)).all()
+    assert energy.link_gap_alerts(spark, small, factor=2.0).count() <= len(got)
+
+
 def test_series_export_numbers_each_link(spark, small):
     out = links.link_series_export(spark, small)
     per_link = out.groupBy("src_node", "dst_node").agg(

@@ -9,7 +9,8 @@ from wattline import schemas
 from wattline.operators.clean import clean_events, prepare_events
 from wattline.operators.gold import add_efficiency_ratios, link_windows
 from wattline.plans import bridge, devices
-from wattline.sources.tables import with_position
+from wattline.operators.readings import latest_per_series
+from wattline.sources.tables import with_position, with_row_address
 from wattline.streaming import jobs
 
 GOLD_KEYS = ["src_node", "dst_node", "date", "window_start_ts"]
@@ -122,3 +123,20 @@ def test_bridge_stream_restart_loses_and_repeats_nothing(spark, small, tmp_path)
     assert_same_rows(got, want, ["seq"])
     dead = spark.read.parquet(f"{out}/dead_letter").count()
     assert dead == bridge.dead_letter_routing(spark, small).filter("route = 'dead_letter'").count()
+
+
+def test_reading_streams_equal_batch_over_many_files_across_restart(spark, small, tmp_path):
+    # The readings dealt out to several files, landing in two steps.
+    readings = with_position(spark.read.parquet(f"{small}/metric_readings.parquet"), "_pos")
+    half, table = readings.count() // 2, f"{tmp_path}/metric_readings.parquet"
+    schema, nodes = readings.drop("_pos").schema, spark.read.parquet(f"{small}/nodes.parquet")
+    reader = lambda: with_row_address(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(table))
+    for part in (readings.filter(F.col("_pos") < half), readings.filter(F.col("_pos") >= half)):
+        part.drop("_pos").repartition(3).write.mode("append").parquet(table)
+        jobs.run_enriched_stream(reader(), nodes, f"{tmp_path}/rows", f"{tmp_path}/ck1").awaitTermination()
+        jobs.run_latest_readings_stream(spark, reader(), f"{tmp_path}/latest", f"{tmp_path}/ck2").awaitTermination()
+    whole = spark.read.parquet(table)
+    got = jobs.read_enriched(spark, f"{tmp_path}/rows", whole, nodes).toPandas()
+    assert_same_rows(got, devices.enrich_readings(with_position(whole), nodes).toPandas(), ["pos"])
+    latest = spark.read.parquet(jobs._latest_snapshot(spark, f"{tmp_path}/latest/snapshots", 1 << 62)).toPandas()
+    assert_same_rows(latest, latest_per_series(with_position(whole)).toPandas(), ["node_id", "metric"])

@@ -14,6 +14,7 @@ _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
+_MAX_MILLIS = 9_223_372_036_854_775
 
 
 def _col(c) -> Column:
@@ -24,8 +25,8 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
                   epoch_millis: bool = False) -> Column:
     """Parse ISO-8601 date-time text to a timestamp, NULL when it does not parse.
 
-    Accepted: ``YYYY-MM-DD``, ``T`` or one space, ``HH:MM:SS``, an optional fraction of
-    up to nine digits and an optional ``Z`` or ``+hh:mm``/``-hh:mm`` offset; no zone
+    Accepted: ``YYYY-MM-DD``, ``T`` or one space, ``HH:MM:SS``, an optional fraction
+    and an optional ``Z`` or ``+hh:mm``/``-hh:mm`` offset; no zone
     means UTC.  ``slash_dates`` also accepts ``YYYY/MM/DD``; ``bare_date`` accepts a
     date alone (midnight UTC); ``epoch_millis`` reads all-digit text as epoch
     milliseconds.  Surrounding spaces make the text invalid.
@@ -35,8 +36,10 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
     """
     s = _col(c)
     date = r"\d{4}([-/])\d{2}\1\d{2}" if slash_dates else r"\d{4}-\d{2}-\d{2}"
-    pattern = rf"^{date}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?{_ZONE}?$"
+    pattern = rf"^{date}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?{_ZONE}?$"
     text = F.translate(s, " /", "T-") if slash_dates else F.translate(s, " ", "T")
+    # A timestamp holds microseconds; the parser takes nine digits of a longer fraction.
+    text = F.when(F.length(s) > 29, F.regexp_replace(text, r"(\.\d{9})\d+", "$1")).otherwise(text)
     has_zone = s.endswith("Z") | F.substring(s, -6, 1).isin("+", "-")
     zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
     parsed = F.when(s.rlike(pattern), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
@@ -46,9 +49,10 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
             F.try_to_timestamp(F.concat(s, F.lit("T00:00:00Z")), F.lit(_PARSE_FORMAT)),
         ).otherwise(parsed)
     if epoch_millis:
-        # Up to 15 digits stays inside the timestamp range; longer digit runs are NULL.
-        parsed = F.when(s.rlike(r"^\d{1,15}$"),
-                        F.timestamp_millis(s.try_cast("bigint"))).otherwise(parsed)
+        # A larger number is past the last timestamp that fits into microseconds.
+        millis = s.try_cast("bigint")
+        parsed = F.when(s.rlike(r"^\d+$"), F.timestamp_millis(
+            F.when(millis <= _MAX_MILLIS, millis))).otherwise(parsed)
     return parsed
 
 

@@ -69,8 +69,8 @@ def dedup_events(df: DataFrame, keys: Sequence[str] = ("exec_unit_id",),
     example the arrival position) decide between exact copies.  Only rows meeting
     ``candidates`` compete; a group without any yields no row.  This is a
     ``min(struct)`` aggregate rather than a ranking window: partial aggregation
-    collapses a hot id (or the NULL id) on the map side, so no task has to sort one
-    key's rows.  Folding ``candidates`` into the aggregate, instead of filtering first,
+    reduces a hot id (or the NULL id) to a row per mapper, so no task receives all of one
+    key's rows.  The price is a sort before the shuffle as well as after it.  Folding ``candidates`` into the aggregate, instead of filtering first,
     keeps the parsed columns computed once per row.
     """
     keys = list(keys)

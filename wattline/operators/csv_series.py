@@ -1,9 +1,9 @@
 """Raw CSV files stored as lines, turned into clean time-indexed series.
 
 Every file is independent: its first line is its header, its time column is found by
-name, and duplicates are judged within the file.  Lines are parsed by Spark's CSV
-parser (``from_csv``, quotes protect commas, fields trimmed), so no Python runs per
-row.  Headers are one row per file and are joined to the lines after a size check.
+name, and duplicates are judged within the file.  Each line is split on its own, into
+as many fields as it has, by built-in functions: quotes protect commas and fields are
+trimmed.  Headers are one row per file and are joined to the lines after a size check.
 """
 
 from __future__ import annotations
@@ -20,19 +20,35 @@ from wattline.operators.joins import bounded_broadcast
 TIME_CANDIDATES = ("timestamp", "time", "datetime", "date", "ts", "Timestamp", "Date", "TIMESTAMP")
 # Raw names of the power column, first present wins; it is exposed as ``target``.
 TARGET_ALIASES = ("rapl_power_total_watts", "target", "power", "power_w", "pwr")
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true",
-               "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+TARGET_KEPT = "target_original"
+WHITE_SPACE = " \t\n\r\f\x0b"
+# A code point that Unicode reserves for internal use, so no text contains it.
+_FIELD_END = "\ufdd0"
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
-def _csv_schema(width: int) -> str:
-    return ", ".join(f"c{i} string" for i in range(width))
+def trimmed(c: Column) -> Column:
+    """Text without white space at its ends."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def split_fields(line: Column, width: int) -> Column:
-    """CSV fields of ``line`` as an array of ``width`` trimmed strings (missing ones NULL)."""
-    parsed = F.from_csv(line, _csv_schema(width), CSV_OPTIONS)
-    return F.array(*[parsed[f"c{i}"] for i in range(width)])
+def split_fields(line: Column) -> Column:
+    """CSV fields of ``line`` as an array of trimmed strings, as many as the line has.
+
+    Text between double quotes keeps its commas; a doubled quote inside stands for one.
+    """
+    # Splitting at the quotes leaves the quoted stretches at the odd places.
+    stretches = F.transform(F.split(line, '"'), lambda part, i: F.when(
+        i % 2 == 0, F.translate(part, ",", _FIELD_END)).otherwise(part))
+
+    def unquoted(field: Column) -> Column:
+        text = trimmed(field)
+        quoted = (F.length(text) > 1) & text.startswith('"') & text.endswith('"')
+        inner = F.replace(F.substring(text, F.lit(2), F.length(text) - 2), F.lit('""'), F.lit('"'))
+        return F.when(quoted, trimmed(inner)).otherwise(text)
+    return F.when(F.contains(line, F.lit('"')),
+                  F.transform(F.split(F.array_join(stretches, '"'), _FIELD_END), unquoted)) \
+        .otherwise(F.transform(F.split(line, ","), trimmed))
 
 
 def first_present(names: Column, candidates: Sequence[str]) -> Column:
@@ -40,15 +56,13 @@ def first_present(names: Column, candidates: Sequence[str]) -> Column:
     return F.coalesce(*[F.nullif(F.array_position(names, F.lit(c)), F.lit(0)) for c in candidates])
 
 
-def file_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: header names, time-column position and name, power alias.
 
-    Header names keep their positions (an empty name is NULL) so they line up with the
+    Header names keep their positions, empty ones included, so they line up with the
     fields of the data lines.
     """
-    width = width or max_width(lines)
-    head = lines.filter(F.col("line_no") == 1).select(
-        "source_file", split_fields(F.col("line"), width).alias("header"))
+    head = lines.filter(F.col("line_no") == 1).select("source_file", split_fields(F.col("line")).alias("header"))
     time_pos = first_present(F.col("header"), TIME_CANDIDATES)
     alias_pos = first_present(F.col("header"), TARGET_ALIASES)
     return head.select(
@@ -59,30 +73,18 @@ def file_headers(lines: DataFrame, width: int | None = None) -> DataFrame:
         F.when(alias_pos.isNotNull(), F.element_at("header", alias_pos.cast("int"))).alias("target_name"))
 
 
-def max_width(lines: DataFrame) -> int:
-    """Widest line in fields (commas + 1), an upper bound for the parse schema.
-
-    One global aggregate of a single number; quoted commas only overestimate it.
-    """
-    widest = lines.agg(F.max(F.size(F.split(F.col("line"), ",")))).first()[0]
-    return max(int(widest or 1), 1)
-
-
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Data lines (line_no > 1) with their file's header, fields, time text and parsed time.
 
     ``blank`` marks lines empty after trimming.  The header table has one row per file
     and is broadcast only after its size is checked.
     """
-    width = max_width(lines)
-    headers = bounded_broadcast(file_headers(lines, width))
+    headers = bounded_broadcast(file_headers(lines) if headers is None else headers)
     data = lines.filter(F.col("line_no") > 1).join(headers, "source_file")
-    blank = ~F.col("line").rlike("\\S")
-    fields = split_fields(F.col("line"), width)
     out = data.select("source_file", "line_no", "line", "header", "time_pos", "time_name",
-                      "target_name", "has_time_name", blank.alias("blank"), fields.alias("values"))
-    time_text = F.element_at("values", F.col("time_pos"))
-    return out.withColumn("time_text", F.when(~F.col("blank"), time_text)) \
+                      "target_name", "has_time_name", (trimmed(F.col("line")) == "").alias("blank"),
+                      split_fields(F.col("line")).alias("values"))
+    return out.withColumn("time_text", F.when(~F.col("blank"), F.get("values", F.col("time_pos") - 1))) \
               .withColumn("ts", parse_iso_utc("time_text", slash_dates=True))
 
 
@@ -93,9 +95,9 @@ def fields_map(header: Column, values: Column, skip_pos: Column) -> Column:
     header name keeps its first column.
     """
     entries = F.transform(header, lambda name, i: F.struct(
-        name.alias("key"), F.nullif(F.element_at(values, i + 1), F.lit("")).alias("value"),
+        name.alias("key"), F.nullif(F.get(values, i), F.lit("")).alias("value"),
         (i + 1).alias("pos")))
-    kept = F.filter(entries, lambda e: (e["pos"] != skip_pos) & e["key"].isNotNull()
+    kept = F.filter(entries, lambda e: (e["pos"] != skip_pos)
                     & (F.array_position(header, e["key"]) == e["pos"]))
     return F.map_from_entries(F.transform(kept, lambda e: F.struct(e["key"], e["value"])))
 
@@ -134,20 +136,27 @@ def ingest_counts(headers: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def alias_target(kept: DataFrame) -> DataFrame:
-    """Rename the file's power column to ``target`` in ``fields``; ``alias_from`` is the raw name."""
+    """Rename the file's power column to ``target`` in ``fields``; ``alias_from`` is the raw name.
+
+    A file may have a ``target`` column beside the power column chosen before it.  A map
+    holds a name once, so that column's value stays under ``target_original``.
+    """
     name = F.col("target_name")
-    renames = name.isNotNull() & (name != "target")
+    # A power column that is also the file's time column is not among the fields.
+    renames = (name != "target") & F.map_contains_key("fields", name)
+    others = F.map_filter("fields", lambda k, v: (k != name) & (k != TARGET_KEPT))
     renamed = F.map_concat(
-        F.map_filter("fields", lambda k, v: (k != name) & (k != F.lit("target"))),
-        F.create_map(F.lit("target"), F.element_at("fields", name)))
-    return kept.withColumn("fields", F.when(renames, renamed).otherwise(F.col("fields"))) \
-               .withColumn("alias_from", F.when(renames, name))
+        F.transform_keys(others, lambda k, v: F.when(k == "target", TARGET_KEPT).otherwise(k)),
+        F.map_filter("fields", lambda k, v: (k == TARGET_KEPT) & ~F.map_contains_key("fields", F.lit("target"))),
+        F.create_map(F.lit("target"), F.try_element_at("fields", name)))
+    return kept.withColumns({"fields": F.when(renames, renamed).otherwise(F.col("fields")),
+                             "alias_from": F.when(renames, name)})
 
 
 def schema_report(parsed: DataFrame, headers: DataFrame) -> DataFrame:
     """Per-file report: missing columns, type and range problems of ``target``, applied aliases."""
     target_text = F.when(F.col("target_name").isNotNull() & ~F.col("blank"),
-                         F.nullif(F.element_at("values", F.array_position("header", F.col("target_name")).cast("int")),
+                         F.nullif(F.get("values", F.array_position("header", F.col("target_name")).cast("int") - 1),
                                   F.lit("")))
     numeric = target_text.rlike(_DECIMAL)
     issues = parsed.groupBy("source_file").agg(

@@ -11,6 +11,7 @@ from wattline.operators.clean import nan_to_null
 from wattline.operators.joins import bounded_broadcast
 
 READING_KEY = ("node_id", "metric", "ts_utc")
+WIFI_METRICS = ("channel_capacity", "link_load", "throughput_observed")
 
 
 def parse_readings(df: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def latest_per_series(readings: DataFrame, pos: str = "pos") -> DataFrame:
 def wide_wifi(clean: DataFrame) -> DataFrame:
     """Channel capacity, link load and observed throughput side by side per (node, time)."""
     metric = F.col("metric")
-    return clean.filter(metric.isin("channel_capacity", "link_load", "throughput_observed")) \
+    return clean.filter(metric.isin(*WIFI_METRICS)) \
         .groupBy("node_id", F.col("ts_utc").alias("ts")).agg(
             F.max(F.when(metric == "channel_capacity", F.col("value"))).alias("capacity"),
             F.max(F.when(metric == "link_load", F.col("value"))).alias("link_load"),

@@ -36,11 +36,11 @@ def tidy_csv_series(spark: SparkSession, base_dir: str) -> DataFrame:
     Rows kept per file and in total are written beside the series (``counts/``).
     """
     lines = load_lines(spark, base_dir)
-    parsed = parse_lines(lines)
-    kept = tidy_lines(parsed).select(*TIDY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    headers = file_headers(lines)
+    kept = tidy_lines(parse_lines(lines, headers)).select(*TIDY_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     out = work_dir(spark, "tidy_csv")
     write_series(kept, f"{out}/series", mode="overwrite")
-    ingest_counts(file_headers(lines), kept).write.mode("overwrite").parquet(f"{out}/counts")
+    ingest_counts(headers, kept).write.mode("overwrite").parquet(f"{out}/counts")
     kept.unpersist()
     back = spark.read.schema(kept.schema).parquet(f"{out}/series")
     return back.select(*TIDY_COLUMNS)
@@ -49,7 +49,8 @@ def tidy_csv_series(spark: SparkSession, base_dir: str) -> DataFrame:
 def csv_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines kept per CSV file and in total (a row with a NULL file)."""
     lines = load_lines(spark, base_dir)
-    return ingest_counts(file_headers(lines), tidy_lines(parse_lines(lines)))
+    headers = file_headers(lines)
+    return ingest_counts(headers, tidy_lines(parse_lines(lines, headers)))
 
 
 def csv_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def csv_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def schema_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-file schema report for the raw CSV series, written as JSON."""
     lines = load_lines(spark, base_dir)
-    report = schema_report(parse_lines(lines), file_headers(lines))
+    headers = file_headers(lines)
+    report = schema_report(parse_lines(lines, headers), headers)
     out = work_dir(spark, "schema_report")
     report.write.mode("overwrite").json(out)
     return spark.read.schema(report.schema).json(out)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from wattline.functions.energy import cpu_power_watts, network_joules
 from wattline.functions.times import iso_z, utc_date
 from wattline.operators.clean import nan_to_null
-from wattline.operators.readings import (build_payload, build_topic, classify_readings,
+from wattline.operators.readings import (WIFI_METRICS, build_payload, build_topic, classify_readings,
                                          enrich_with_nodes, latest_per_series, parse_readings,
                                          tick_groups as group_ticks, wide_wifi)
 from wattline.operators.registry import latest_per_key, node_identity as identity
@@ -31,9 +33,15 @@ def load_nodes(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, "nodes"))
 
 
-def clean_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings without a quarantine reason, enriched, with ``ts_utc``."""
-    classified = classify_readings(load_readings(spark, base_dir), load_nodes(spark, base_dir))
+def clean_readings(spark: SparkSession, base_dir: str, metrics: Sequence[str] = ()) -> DataFrame:
+    """Readings without a quarantine reason, enriched, with ``ts_utc``; all metrics or the named ones.
+
+    The metric is part of what makes a reading a duplicate, so other metrics can leave first.
+    """
+    readings = load_readings(spark, base_dir)
+    if metrics:
+        readings = readings.filter(F.col("metric").isin(*metrics))
+    classified = classify_readings(readings, load_nodes(spark, base_dir))
     return classified.filter(F.col("reason").isNull())
 
 
@@ -43,10 +51,14 @@ def normalized_reading_times(spark: SparkSession, base_dir: str) -> DataFrame:
     return parsed.select("pos", "ts", "ts_utc", iso_z("ts_utc").alias("ts_iso"))
 
 
-def enrich_readings(readings: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Readings with parsed time, NaN-free value and node attributes (batch or stream)."""
+def enrich_readings(readings: DataFrame, nodes: DataFrame, identity: Sequence[str] = ("pos",)) -> DataFrame:
+    """Readings with parsed time, NaN-free value and node attributes (batch or stream).
+
+    ``identity`` names the columns that tell the rows apart.
+    """
     enriched = enrich_with_nodes(parse_readings(readings), nodes)
-    return enriched.select(*[F.col("ts_utc").alias("ts") if c == "ts" else c for c in ENRICHED_COLUMNS])
+    return enriched.select(*identity, *[F.col("ts_utc").alias("ts") if c == "ts" else c
+                                        for c in ENRICHED_COLUMNS if c != "pos"])
 
 
 def enriched_metric_readings(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,7 +87,7 @@ def latest_reading_per_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cpu_power_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated CPU watts from every clean utilisation reading."""
-    clean = clean_readings(spark, base_dir).filter(F.col("metric") == "utilisation")
+    clean = clean_readings(spark, base_dir, ["utilisation"])
     return clean.select("pos", "node_id", F.col("ts_utc").alias("ts"),
                         F.col("value").alias("utilisation"),
                         cpu_power_watts("value").alias("watts"))
@@ -83,7 +95,7 @@ def cpu_power_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def network_energy_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted throughput and interval energy per device and tick from Wi-Fi readings."""
-    wide = wide_wifi(clean_readings(spark, base_dir))
+    wide = wide_wifi(clean_readings(spark, base_dir, WIFI_METRICS))
     return wide.select(
         "node_id", "ts", "capacity", "link_load", "observed_mbps",
         (F.col("capacity") * F.col("link_load")).alias("predicted_mbps"),
@@ -92,7 +104,7 @@ def network_energy_estimate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regional_network_energy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily estimated Wi-Fi energy per country and region from observed throughput."""
-    clean = clean_readings(spark, base_dir).filter(F.col("metric") == "throughput_observed")
+    clean = clean_readings(spark, base_dir, ["throughput_observed"])
     joules = network_joules("value", interval_ms="interval_ms")
     return clean.groupBy("country", "region", utc_date("ts_utc").alias("date")).agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(joules).alias("joules"))

@@ -65,3 +65,18 @@ def link_energy_estimate_gap(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_events"), F.sum("energy_Wh").alias("reported_Wh"),
         F.sum("energy_Wh_est").alias("estimated_Wh"))
     return daily.withColumn("ratio", ratio("reported_Wh", "estimated_Wh"))
+
+
+def link_gap_alerts(spark: SparkSession, base_dir: str, factor: float = 1.25) -> DataFrame:
+    """Links whose energy of a day is off the modelled energy by more than ``factor``, for operators.
+
+    Only transfers with both figures count, so a missing figure raises no alert.
+    ``direction`` says whether the reported energy lies above or below the model.
+    """
+    both = _estimates(spark, base_dir).filter(F.col("energy_Wh").isNotNull() & F.col("energy_Wh_est").isNotNull())
+    daily = both.groupBy(*LINK_KEYS, "date").agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("energy_Wh").alias("reported_Wh"),
+        F.sum("energy_Wh_est").alias("estimated_Wh"))
+    off = F.when(F.col("ratio") > factor, "above").when(F.col("ratio") < 1 / factor, "below")
+    return (daily.withColumn("ratio", ratio("reported_Wh", "estimated_Wh")).withColumn("direction", off)
+            .filter(F.col("direction").isNotNull()))

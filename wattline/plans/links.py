@@ -7,17 +7,20 @@ shared checkpoint root and return the table as read back, which also cuts lineag
 
 from __future__ import annotations
 
+import warnings
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.operators.clean import clean_events, prepare_events, drop_incomplete, reject_reasons
-from wattline.operators.joins import bounded_broadcast
+from wattline.operators.clean import (clean_events, complete_keys, dedup_events, filter_valid_transfers,
+                                      prepare_events, reject_reasons)
 from wattline.operators.gold import build_gold, link_windows, ratio, window_percentiles
 from wattline.schemas import CLEAN_EVENT_COLUMNS, GOLD_COLUMNS, LINK_KEYS
 from wattline.session import work_dir
 from wattline.sources.sinks import write_partitioned
-from wattline.sources.tables import load_link_events
+from wattline.sources.tables import load_link_events, read_link_events
 
 PER_LINK_KEYS = ("exec_unit_id", "src_node", "dst_node")
 
@@ -34,6 +37,12 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     return reader.load(path).select(*like.columns)
 
 
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a partition folder of a table that this run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def read_gold(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a gold table back in gold column order."""
     return read_back(spark, path, like, fmt).select(*GOLD_COLUMNS)
@@ -75,18 +84,13 @@ def rejected_link_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def gold_link_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute gold windows, overwritten as Parquet partitioned by date."""
-    out = work_dir(spark, "gold_5m")
-    gold = gold_frame(spark, base_dir)
-    write_partitioned(gold, out, mode="overwrite")
-    return read_gold(spark, out, gold)
+    return write_gold(load_link_events(spark, base_dir), work_dir(spark, "gold_5m"), mode="overwrite")
 
 
 def gold_hourly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly gold windows, overwritten as Parquet partitioned by date."""
-    out = work_dir(spark, "gold_1h")
-    gold = gold_frame(spark, base_dir, "1 hour")
-    write_partitioned(gold, out, mode="overwrite")
-    return read_gold(spark, out, gold)
+    return write_gold(load_link_events(spark, base_dir), work_dir(spark, "gold_1h"), window="1 hour",
+                      mode="overwrite")
 
 
 def delta_available(spark: SparkSession) -> bool:
@@ -98,52 +102,102 @@ def delta_available(spark: SparkSession) -> bool:
         return False
 
 
+def write_gold(events: DataFrame, output: str, fmt: str = "parquet", window: str = "5 minutes",
+               mode: str = "errorifexists", partition_cols: Sequence[str] = ("date",)) -> DataFrame:
+    """Clean raw ``events``, total them per link and window, write them and return the whole table.
+
+    ``mode`` is Spark's: ``overwrite`` replaces the table at ``output``, ``append`` adds to
+    it.  A format whose connector is missing is an error; no other format takes its place.
+    """
+    spark = events.sparkSession
+    if fmt == "delta" and not delta_available(spark):
+        raise RuntimeError("format 'delta' needs the Delta Lake connector on the classpath")
+    gold = build_gold(clean_events(events), window)
+    options = {"overwriteSchema": "true"} if fmt == "delta" and mode == "overwrite" else {}
+    write_partitioned(gold, output, mode=mode, partition_cols=partition_cols, fmt=fmt, options=options)
+    return read_gold(spark, output, gold, fmt)
+
+
+def gold_job(spark: SparkSession, source: str, output: str, source_fmt: str = "json", **how) -> DataFrame:
+    """The gold table of the event files at ``source`` (JSON lines; globs are allowed).
+
+    ``how`` takes the format, window, mode and partition columns of :func:`write_gold`.
+    """
+    return write_gold(read_link_events(spark, source, source_fmt), output, **how)
+
+
+def gold_job_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two loads into one gold table: the first half of the events replaces it, the rest is added.
+
+    Each load is cleaned and totalled on its own (15-minute windows, a folder per source node).
+    """
+    raw = load_link_events(spark, base_dir, position="pos")
+    half = raw.count() // 2
+    out = work_dir(spark, "gold_job")
+    how = {"window": "15 minutes", "partition_cols": ["src_node"]}
+    write_gold(raw.filter(F.col("pos") < half).drop("pos"), out, mode="overwrite", **how)
+    return write_gold(raw.filter(F.col("pos") >= half).drop("pos"), out, mode="append", **how)
+
+
 def gold_link_windows_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute gold windows replacing the contents of a Delta table partitioned by date.
 
-    Without the Delta connector the same overwrite goes to Parquet, which also leaves
-    readers only the latest contents because the folder is replaced as a whole.
+    A session without the Delta connector gets a warning and a Parquet table, which is
+    replaced as a whole too.
     """
-    out = work_dir(spark, "gold_5m_delta")
     fmt = "delta" if delta_available(spark) else "parquet"
-    gold = gold_frame(spark, base_dir)
-    if fmt == "delta":
-        gold.write.format("delta").mode("overwrite").option("overwriteSchema", "true") \
-            .partitionBy("date").save(out)
-    else:
-        write_partitioned(gold, out, mode="overwrite", fmt=fmt)
-    return read_gold(spark, out, gold, fmt)
+    if fmt != "delta":
+        warnings.warn("no Delta Lake connector on the classpath: the gold table is written as Parquet")
+    return write_gold(load_link_events(spark, base_dir), work_dir(spark, "gold_5m_delta"), fmt, mode="overwrite")
+
+
+def merge_batch(stored: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bring a batch of raw events into ``stored`` survivors, one row per execution id.
+
+    Returns the dates to be written again, and the survivors on those dates.  The dates are
+    those of the batch's own rows and those that lose a stored row to the batch.  Which row
+    survives is a minimum, so stored survivors stand for all earlier rows: of them, only
+    those that share an id with the batch, or lie on such a date, are looked at.
+    """
+    typed = prepare_events(batch)
+    fresh = dedup_events(typed, candidates=complete_keys()).withColumn("_new", F.lit(1))
+    ids = fresh.select(F.col("exec_unit_id").alias("_id"))
+    same_id = F.col("exec_unit_id").eqNullSafe(F.col("_id"))
+    rivals = stored.join(ids, same_id, "left_semi").withColumn("_new", F.lit(0))
+    won = dedup_events(rivals.unionByName(fresh), tiebreak=["_new"]).filter("_new = 1").drop("_new")
+    won_ids = won.select(F.col("exec_unit_id").alias("_id"))
+    beaten = rivals.join(won_ids, same_id, "left_semi")
+    dates = typed.select("date").where(F.col("date").isNotNull()).union(beaten.select("date")).distinct()
+    kept = stored.join(dates, "date", "left_semi").join(won_ids, same_id, "left_anti")
+    return dates, kept.select(*stored.columns).unionByName(won)
 
 
 def gold_incremental_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load events in two batches, rewriting only the dates the second batch affects.
 
-    Batch 1 (the first half in table order) builds the table.  Batch 2 recomputes, from
-    all rows, every date that a batch-2 row falls on, plus the dates of earlier rows
-    that share an execution id with a batch-2 row (their survival may change), and
-    replaces exactly those date partitions.  Rerunning the second step rewrites the
-    same partitions, so a restart never duplicates rows.
+    Batch 1 (the first half in table order) builds the table and stores its surviving
+    events by date.  Batch 2 is merged into those, and exactly the dates it affects are
+    replaced; a date left without windows loses its partition.  Running the second step
+    again writes the same partitions, so a restart never duplicates rows.
     """
     raw = load_link_events(spark, base_dir, position="pos")
-    n = raw.count()
-    half = n // 2
+    half = raw.count() // 2
     out = work_dir(spark, "gold_incremental")
-    batch1 = raw.filter(F.col("pos") < half).drop("pos")
-    write_partitioned(build_gold(clean_events(batch1)), out, mode="overwrite")
-
-    typed = drop_incomplete(prepare_events(raw))
-    ids_dates = (typed.groupBy("exec_unit_id")
-                 .agg(F.max((F.col("pos") >= half).cast("int")).alias("_in_b2"),
-                      F.collect_set("date").alias("_dates")))
-    touched_ids = ids_dates.filter("_in_b2 = 1").select(F.explode("_dates").alias("date"))
-    b2_dates = (prepare_events(raw.filter(F.col("pos") >= half))
-                .select("date").where(F.col("date").isNotNull()))
-    touched = touched_ids.union(b2_dates).distinct()
-    full_clean = clean_events(raw.drop("pos"))
-    # One row per touched date: bounded by the time span, broadcast after a size check.
-    refreshed = build_gold(full_clean.join(bounded_broadcast(touched), "date", "left_semi"))
-    write_partitioned(refreshed, out, mode="overwrite", only_touched=True)
-    return read_gold(spark, out, refreshed)
+    table, events = f"{out}/gold", f"{out}/events"
+    first = dedup_events(prepare_events(raw.filter(F.col("pos") < half).drop("pos")), candidates=complete_keys())
+    write_partitioned(first, events, mode="overwrite")
+    stored = read_back(spark, events, first)
+    gold = build_gold(filter_valid_transfers(stored))
+    write_partitioned(gold, table, mode="overwrite")
+
+    dates, survivors = merge_batch(stored, raw.filter(F.col("pos") >= half).drop("pos"))
+    refreshed = build_gold(filter_valid_transfers(survivors)).persist(StorageLevel.MEMORY_AND_DISK)
+    write_partitioned(refreshed, table, mode="overwrite", only_touched=True)
+    emptied = dates.join(refreshed.select("date"), "date", "left_anti").collect()
+    refreshed.unpersist()
+    for row in emptied:  # at most one per date of the batch
+        drop_folder(spark, f"{table}/date={row['date']}")
+    return read_gold(spark, table, gold)
 
 
 def link_window_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -174,7 +228,6 @@ def link_series_export(spark: SparkSession, base_dir: str) -> DataFrame:
     order = Window.partitionBy(*LINK_KEYS).orderBy("window_start_ts", "date")
     series = gold.withColumn("seq", F.row_number().over(order))
     out = work_dir(spark, "link_series")
-    (series.repartition(*LINK_KEYS).sortWithinPartitions(*LINK_KEYS, "seq")
-     .write.mode("overwrite").partitionBy(*LINK_KEYS).parquet(out))
+    write_partitioned(series, out, partition_cols=LINK_KEYS, sort_cols=["seq"])
     back = read_back(spark, out, series)
     return back.select(*GOLD_COLUMNS, F.col("seq").cast("int").alias("seq"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -226,29 +227,44 @@ def error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return metrics_summary(reports).select("family", "target", *LINK_KEYS, *ERRORS)
 
 
+def champion_record(spark: SparkSession, base_dir: str, summary: DataFrame | None = None) -> DataFrame:
+    """The champion record: per target, the served family with the lowest pooled RMSE.
+
+    Training writes it from its error ``summary`` and scoring reads it; scoring before any
+    training trains first.
+    """
+    fp = _inputs(spark, base_dir, ("link_events", "site_kpis"),
+                 {"record": "champion", "families": list(SERVED_FAMILIES)})
+    return registry.cached_table(spark, "champion", fp, lambda: select_champion(
+        error_summary(spark, base_dir) if summary is None else summary, SERVED_FAMILIES))
+
+
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Train every family, write the per-family reports, the summary and the champion record."""
     out = work_dir(spark, "train_and_evaluate")
     summary = error_summary(spark, base_dir)
     summary.write.mode("overwrite").option("ignoreNullFields", "false").partitionBy("family") \
         .json(f"{out}/reports")
-    select_champion(summary, SERVED_FAMILIES).write.mode("overwrite").json(f"{out}/champion")
-    back = spark.read.schema(summary.schema).json(f"{out}/reports")
-    return back.select("family", "target", *LINK_KEYS, *ERRORS)
+    back = spark.read.schema(summary.schema).json(f"{out}/reports").select("family", "target", *LINK_KEYS, *ERRORS)
+    champion_record(spark, base_dir, back)
+    return back
 
 
-def champion_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored champion record: per target, the served family with the lowest pooled RMSE."""
-    fp = _inputs(spark, base_dir, ("link_events", "site_kpis"),
-                 {"record": "champion", "families": list(SERVED_FAMILIES)})
-    return registry.cached_table(spark, "champion", fp, lambda: select_champion(
-        error_summary(spark, base_dir), SERVED_FAMILIES))
+@dataclass(frozen=True)
+class ServedModel:
+    """The champion family with its stored model: trees and their features, or LSTM weights per link."""
+    family: str
+    trees: tuple | None = None
+    links: DataFrame | None = None
 
 
-def served_champion(spark: SparkSession, base_dir: str) -> str:
-    """The family the champion record names for the energy target (ties: smaller name)."""
+def load_served(spark: SparkSession, base_dir: str) -> ServedModel:
+    """The model that the champion record names for the energy target, loaded from the store."""
     row = champion_record(spark, base_dir).filter(F.col("target") == SERVED_TARGET).first()
-    return row["model_type"] if row else SERVED_FAMILIES[0]
+    family = row["model_type"] if row else SERVED_FAMILIES[0]
+    if family == "lstm":
+        return ServedModel(family, links=lstm_models(spark, base_dir))
+    return ServedModel(family, trees=tree_model(spark, base_dir, SERVED_TARGET))
 
 
 def _valid_window(seq_len: int = SEQ_LEN):
@@ -257,7 +273,7 @@ def _valid_window(seq_len: int = SEQ_LEN):
         w, lambda step: (F.size(step) == 1) & step[0].isNotNull())
 
 
-def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, champion: str) -> DataFrame:
+def score_requests(requests: DataFrame, served: ServedModel) -> DataFrame:
     """Answer requests with the champion family; requests lacking its input get an ``error``.
 
     The family is chosen when the plan is built, so each request runs through one model
@@ -265,8 +281,8 @@ def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, cham
     against the set of links with a model (one row per link, size-checked broadcast)
     and scores the valid windows with the link's weights through a salted cogroup.
     """
-    if champion == "xgboost":
-        model, spec = tree_model(spark, base_dir, SERVED_TARGET)
+    if served.family == "xgboost":
+        model, spec = served.trees
         reqs = requests.withColumnRenamed("features", "request_features")
         filled = F.coalesce(F.col("request_features"), F.create_map().cast("map<string,double>"))
         aligned = F.transform(F.array(*[F.lit(n) for n in spec.names]),
@@ -274,8 +290,8 @@ def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, cham
         scored = model.transform(reqs.withColumn("features", array_to_vector(aligned)))
         error = F.when(F.col("request_features").isNull(), F.lit("missing features"))
         out = scored.withColumn("error", error).withColumn("power_forecast", F.col("prediction"))
-    elif champion == "lstm":
-        models = lstm_models(spark, base_dir).filter(F.col("target") == SERVED_TARGET) \
+    elif served.family == "lstm":
+        models = served.links.filter(F.col("target") == SERVED_TARGET) \
             .filter(F.col("weights").isNotNull())
         trained = bounded_broadcast(models.select(*LINK_KEYS, F.lit(True).alias("_has_model")))
         checked = requests.join(trained, list(LINK_KEYS), "left")
@@ -285,8 +301,8 @@ def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, cham
         preds = score_windows(checked.filter(F.col("error").isNull()), models)
         out = checked.join(preds, "request_id", "left")
     else:
-        raise ValueError(f"cannot serve model type {champion!r}")
-    return out.select("request_id", F.lit(champion).alias("model_type"),
+        raise ValueError(f"cannot serve model type {served.family!r}")
+    return out.select("request_id", F.lit(served.family).alias("model_type"),
                       F.when(F.col("error").isNull(), F.col("power_forecast")).alias("power_forecast"),
                       "error")
 
@@ -294,7 +310,7 @@ def score_requests(spark: SparkSession, base_dir: str, requests: DataFrame, cham
 def forecast_requests_scoring(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every forecast request answered by the champion model, or an error."""
     requests = load(spark, base_dir, "prediction_requests")
-    return score_requests(spark, base_dir, requests, served_champion(spark, base_dir))
+    return score_requests(requests, load_served(spark, base_dir))
 
 
 def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -358,12 +374,9 @@ def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
             trees.save(model, spec, path, spark)
             again, spec2 = trees.load(spark, path)
             test = features.filter(F.col("split") == "test")
-            a = trees.score(model, spec, test, target).select("window_start_ts", *LINK_KEYS, "date",
-                                                              F.col("prediction").alias("p1"))
-            b = trees.score(again, spec2, test, target).select("window_start_ts", *LINK_KEYS, "date",
-                                                               F.col("prediction").alias("p2"))
-            diff = a.join(b, ["window_start_ts", *LINK_KEYS, "date"]).agg(
-                F.coalesce(F.max(F.abs(F.col("p1") - F.col("p2"))), F.lit(0.0)).alias("d")).first()["d"]
+            once = trees.score(model, spec, test, target).withColumnRenamed("prediction", "p1")
+            both = trees.score(again, spec2, once, target)
+            diff = both.agg(F.coalesce(F.max(F.abs(F.col("p1") - F.col("prediction"))), F.lit(0.0)).alias("d")).first()["d"]
             tree_rows.append(("xgboost", target, None, None, len(spec.names), float(diff)))
     trees_df = spark.createDataFrame(tree_rows, schema)
     return series_rows.unionByName(trees_df)

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists",
                       partition_cols: Sequence[str] = ("date",), fmt: str = "parquet",
-                      options: dict[str, str] | None = None, only_touched: bool = False) -> None:
+                      options: dict[str, str] | None = None, only_touched: bool = False,
+                      sort_cols: Sequence[str] = ()) -> None:
     """Write ``df`` clustered by its partition columns.
 
     A rebalance on the partition columns gives few files per partition, while AQE
@@ -18,10 +20,19 @@ def write_partitioned(df: DataFrame, path: str, mode: str = "errorifexists",
     several tasks instead of one.  By default an existing table is an error; with
     ``mode="overwrite"`` the caller replaces the whole table, or with ``only_touched``
     only the partitions present in ``df``.
+
+    Folder names cannot tell empty text from NULL, so a text column stays in the files and
+    the folders are named by a copy, ``<column>_part``.  With ``sort_cols`` every folder is
+    one sorted output: its rows go through one task.
     """
-    cols = list(partition_cols)
-    writer_df = df.hint("rebalance", *cols) if cols else df
-    writer = writer_df.write.mode(mode).format(fmt).options(**(options or {}))
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)} & set(partition_cols)
+    cols = [f"{c}_part" if c in text else c for c in partition_cols]
+    df = df.withColumns({f"{c}_part": F.col(c) for c in text}) if text else df
+    if sort_cols:
+        df = df.repartition(*cols).sortWithinPartitions(*cols, *sort_cols)
+    elif cols:
+        df = df.hint("rebalance", *cols)
+    writer = df.write.mode(mode).format(fmt).options(**(options or {}))
     if fmt != "delta":
         writer = writer.option("partitionOverwriteMode", "dynamic" if only_touched else "static")
     if cols:

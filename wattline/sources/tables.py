@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from wattline import schemas
 from wattline.session import table_path
 
+# Files whose row offsets may be shipped to every task: a path and a number each, some 20 MB.
+BROADCAST_MAX_FILES = 100_000
+
 
 def read_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a flat or Hive-partitioned table; a missing path raises."""
@@ -37,25 +40,37 @@ def read_nodes(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.option("multiLine", True).json(path)
 
 
-def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
-    """Add the 0-based row number in table order to a Parquet scan.
+def with_row_address(df: DataFrame, file: str = "row_file", row: str = "row_index") -> DataFrame:
+    """Add the file a row came from and its 0-based index there (batch or stream).
 
-    Within a file the row index comes from the reader's metadata; files are ordered by
-    path and offset by the row counts of the files before them.  The offsets table has
-    one row per file, so broadcasting it is bounded by the file count, not the data.
-    Must be applied directly to a ``spark.read.parquet`` frame.
+    The pair orders rows as :func:`with_position` does, needs no count of other files and
+    stays the same when files arrive later.  Must be applied directly to a Parquet scan.
     """
-    scanned = df.select("*", F.col("_metadata.file_path").alias("_wl_file"),
-                        F.col("_metadata.row_index").alias("_wl_row"))
-    if len(df.inputFiles()) <= 1:
-        return scanned.withColumn(name, F.col("_wl_row")).drop("_wl_file", "_wl_row")
-    counts = scanned.groupBy("_wl_file").agg(F.count(F.lit(1)).alias("_wl_n"))
-    order = Window.orderBy("_wl_file").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_wl_file", F.coalesce(F.sum("_wl_n").over(order), F.lit(0))
-                            .alias("_wl_offset"))
-    return (scanned.join(F.broadcast(offsets), "_wl_file")
-            .withColumn(name, F.col("_wl_offset") + F.col("_wl_row"))
-            .drop("_wl_file", "_wl_row", "_wl_offset"))
+    return df.select("*", F.col("_metadata.file_path").alias(file), F.col("_metadata.row_index").alias(row))
+
+
+def resolve_positions(df: DataFrame, table: DataFrame, name: str = "pos", file: str = "row_file",
+                      row: str = "row_index") -> DataFrame:
+    """Turn row addresses into 0-based row numbers of ``table``, a Parquet scan.
+
+    Files are ordered by path and offset by the row counts of the files before them.  The
+    offsets have one row per file; they are broadcast only for up to ``BROADCAST_MAX_FILES``.
+    """
+    n_files = len(table.inputFiles())
+    if n_files <= 1:
+        return df.withColumn(name, F.col(row)).drop(file, row)
+    counts = table.groupBy(F.col("_metadata.file_path").alias(file)).agg(F.count(F.lit(1)).alias("_wl_n"))
+    order = Window.orderBy(file).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(file, F.coalesce(F.sum("_wl_n").over(order), F.lit(0)).alias("_wl_offset"))
+    if n_files <= BROADCAST_MAX_FILES:
+        offsets = F.broadcast(offsets)
+    return (df.join(offsets, file).withColumn(name, F.col("_wl_offset") + F.col(row))
+            .drop(file, row, "_wl_offset"))
+
+
+def with_position(df: DataFrame, name: str = "pos") -> DataFrame:
+    """Add the 0-based row number in table order to a Parquet scan."""
+    return resolve_positions(with_row_address(df, "_wl_file", "_wl_row"), df, name, "_wl_file", "_wl_row")
 
 
 def spread(df: DataFrame) -> DataFrame:

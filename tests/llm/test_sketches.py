@@ -24,6 +24,19 @@ def test_estimates_are_close_to_the_exact_values():
         assert sk.distinct_shingles(p) == pytest.approx(len(x), rel=0.3)
 
 
+def test_repeats_leave_the_sketch_whole():
+    rng = random.Random(5)
+    once = " ".join(str(rng.random()) for _ in range(604)) + " "
+    alone, twice = sk.sketch(once.encode()), sk.written(sk.sketch((once * 2).encode()))
+    for times in (10, 100):
+        many = sk.sketch((once * times).encode())
+        assert len(many) == sk.SIZE and sk.written(many) == twice
+        assert sk.resemblance(alone, many) > 0.9
+        assert sk.distinct_shingles(many) == pytest.approx(604, rel=0.3)
+    parts = [sk.np.sort(sk.np.array(rng.sample(range(300), 128), dtype=sk.np.uint64)) for _ in range(90)]
+    assert sk.bottom(sk.np.concatenate(parts)).tolist() == sorted(set(sk.np.concatenate(parts).tolist()))[:sk.SIZE]
+
+
 def test_fingerprints_of_odd_texts(texts):
     docs = texts(["", None, " ", "one", "one", "a b c d e f", "w " * 60000])
     got = [r.f for r in docs.orderBy("doc_id").select(sk.fingerprint("text").alias("f")).collect()]

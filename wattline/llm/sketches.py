@@ -25,10 +25,13 @@ BITS = 48
 
 def bottom(values: np.ndarray, size: int = SIZE) -> np.ndarray:
     """The ``size`` smallest distinct values, in order."""
-    if len(values) > 4 * size:
-        values = values[values <= np.partition(values, 4 * size - 1)[4 * size - 1]] if len(np.unique(values[:4 * size])) > size else values
-    found = np.unique(values)
-    return found[:size]
+    cut = 4 * size
+    while cut < len(values):  # repeats can leave too few distinct values below a cut
+        found = np.unique(values[values <= np.partition(values, cut - 1)[cut - 1]])
+        if len(found) >= size:
+            return found[:size]
+        cut *= 8
+    return np.unique(values)[:size]
 
 
 def sketch(text: bytes) -> np.ndarray:

@@ -42,6 +42,13 @@ def test_each_format_survives_and_the_value_goes(texts):
     assert re.fullmatch(r'my token = "[0-9a-f]{40}" end', got[8])
 
 
+def test_secrets_of_letters_alone_are_hidden(texts):
+    docs = texts(["my password: correct-horse-battery-staple", "secret=abcdefghijklmnopqrst end"])
+    got = [r.text for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]
+    assert re.fullmatch("my password: [0-9a-f]{28}", got[0])
+    assert re.fullmatch("secret=[0-9a-f]{20} end", got[1])
+
+
 def test_equal_values_stay_linked_and_others_apart(texts):
     docs = texts([f"a {CARD}", f"{CARD} b", "c 4012888888881881", f"spaced {CARD[:4]} {CARD[4:8]} {CARD[8:12]} {CARD[12:]}"])
     got = [re.sub(r"\D", "", r.text) for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]

@@ -182,8 +182,8 @@ def pseudonymised(docs: DataFrame, key: str | None = None) -> DataFrame:
     are.  Columns of ``docs`` and their order do not change.
     """
     key = key or secrets.token_hex(16)
-    # Text without a digit or @ holds no personal data; the patterns are not tried on it.
-    worth = F.col("text").rlike("[0-9@]")
+    # Every pattern needs a digit or one of these signs; other texts need no search.
+    worth = F.col("text").rlike("[0-9@:=]")
     found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
     new = F.transform(found, lambda m: pseudonym(m, key))
     pairs = F.zip_with(F.split("text", ANY, -1), new, lambda a, b: F.concat(a, F.coalesce(b, F.lit(""))))

@@ -4,6 +4,7 @@ All names, numbers and secrets here are made up for the tests.
 """
 
 import re
+from datetime import date
 
 from pyspark.sql import functions as F
 
@@ -49,6 +50,34 @@ def test_secrets_of_letters_alone_are_hidden(texts):
     assert re.fullmatch("secret=[0-9a-f]{20} end", got[1])
 
 
+def test_numbers_in_other_groups_and_old_dates_are_replaced(texts):
+    rows = ["+442079460958", "+44 20 7946 0958", "+15551234567", "+1 555 123 4567", "3782 822463 10005", "3782-822463-10005", "1875-03-04",
+            "04/03/1875", "0001-01-01", "9999-12-31", "2150-06-07", "+49 (30) 1234-5678", "+47 21 02 28 00", "+354 555 1234", "+33.1.99.00.12.34"]
+    got = [r.text for r in pseudonyms.pseudonymised(texts([f"see {t}, ok" for t in rows]), "k").orderBy("doc_id").collect()]
+    for before, after in zip(rows, got):
+        assert after != f"see {before}, ok"
+        assert re.sub(r"\d", "9", after) == re.sub(r"\d", "9", f"see {before}, ok")
+    digits = [re.sub(r"\D", "", t) for t in got]
+    assert digits[0] == digits[1] and digits[2] == digits[3] and digits[4] == digits[5]
+    assert digits[0][:2] == "44" and digits[2][0] == "1" and luhn(got[4]) % 10 == 0
+    assert got[6][4:14].split("-") == got[7][4:14].split("/")[::-1]
+
+
+def test_neighbours_of_a_phone_number_are_replaced_on_their_own(texts):
+    others = ["97.51.17.173", "9.8.7.6", "123-45-6789", "1987-02-28", "28/02/1987", CARD, "4111 1111 1111 1111", "(017) 555-7713"]
+    phones = ["+47 21 02 28 00", "+4721022800", "+1 (017) 555-7713"]
+    docs = texts([*others, *phones, *(f"{p} {o}" for p in phones for o in others), "+97.51.17.173"])
+    got = [r.text for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]
+    n, m = len(others), len(others) + len(phones)
+    assert got[m:-1] == [f"{p} {o}" for p in got[n:m] for o in got[:n]]
+    assert got[-1] == "+" + got[0]
+
+
+def test_dates_are_permuted_within_their_span():
+    days = [start for start, _, _ in pseudonyms.SPANS] + [date.max.toordinal()]
+    assert [a * b for _, a, b in pseudonyms.SPANS] == [y - x for x, y in zip(days, days[1:])]
+
+
 def test_equal_values_stay_linked_and_others_apart(texts):
     docs = texts([f"a {CARD}", f"{CARD} b", "c 4012888888881881", f"spaced {CARD[:4]} {CARD[4:8]} {CARD[8:12]} {CARD[12:]}"])
     got = [re.sub(r"\D", "", r.text) for r in pseudonyms.pseudonymised(docs, "k").orderBy("doc_id").collect()]

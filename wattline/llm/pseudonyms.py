@@ -26,10 +26,19 @@ ADDRESS = r"(?<![\d.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])|(?<![\d/])\d{2}/\d{2}/\d{4}(?![\d/])"
 PHONE = r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\d)"
-ANY = "|".join((SECRET, EMAIL, ADDRESS, SOCIAL, DATE, CARD, PHONE))
-#: The first day of the permuted dates, and how many years of 366 days they span.
-FIRST_DAY, YEARS = "1900-01-01", 200
+CARD_DIGITS = r"\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{4,5})"
+CARD = rf"(?<!\d)(?:{CARD_DIGITS})(?!\d)"
+#: What may stand between digits of a phone number, and values that may follow one or its plus sign.
+GAP = r"(?:[ ./-]|[ .-]?\(|\)[ -]?| - )"
+OTHER = rf"{ADDRESS}|{SOCIAL}|{DATE}|(?:\d{{4}}[ -]){{3}}\d{{4}}(?![ -]?\d)|\d{{3}}(?:\) ?|[ .-])\d{{3}}[ .-]\d{{4}}(?!\d)"
+#: Plus sign and 8 to 15 digits in any groups; ten or more in one piece are a whole number.
+WORLD_PHONE = (rf"(?<![\d+])\+(?=[1-9])(?!{ADDRESS}|{SOCIAL}|{DATE})"
+               rf"(?:\d{{10,15}}|\d(?:{GAP}?\d){{7}}(?:\d|{GAP}(?!{OTHER})\d){{0,7}})(?!\d)")
+ANY = "|".join((SECRET, EMAIL, ADDRESS, SOCIAL, DATE, CARD, PHONE, WORLD_PHONE))
+#: Country codes of phone numbers.
+COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
+#: Dates are permuted within spans: first day, counted from 0001-01-01, and two factors of the length.
+FIRST_DAY, SPANS = "0001-01-01", ((0, 977, 635), (620395, 200, 366), (693595, 200, 366), (766795, 9491, 304))
 
 
 def let(value: Column, body) -> Column:
@@ -104,9 +113,9 @@ def card(found: Column, digits: Column, key: str) -> Column:
 
 
 def phone(found: Column, digits: Column, key: str) -> Column:
-    """Phone number: the last ten digits permuted, the country code kept."""
-    country = F.length(digits) - 10
-    new = F.concat(F.substring(digits, F.lit(1), country), permuted_digits(F.substring(digits, country + 1, F.lit(10)), key, "phone"))
+    """Phone number: all digits permuted but the country code, which without a plus sign is what precedes the last ten."""
+    country = F.when(found.startswith("+"), F.length(F.regexp_extract(digits, COUNTRY, 0))).otherwise(F.length(digits) - 10)
+    new = F.concat(F.substring(digits, F.lit(1), country), permuted_digits(F.substring(digits, country + 1, F.length(digits)), key, "phone"))
     return let(new, lambda n: refilled(found, n))
 
 
@@ -133,17 +142,20 @@ def social(found: Column, digits: Column, key: str) -> Column:
 
 
 def date(found: Column, digits: Column, key: str) -> Column:
-    """Calendar date, permuted within 200 years from 1900; null if there is no such day.
+    """Calendar date, permuted within its span of years; null if there is no such day.
 
-    ``dd/mm/yyyy`` is tried before ``mm/dd/yyyy``, and each form is kept.
+    The spans from 1700 to 2100 have about 200 years.  ``dd/mm/yyyy`` is tried before
+    ``mm/dd/yyyy``, and each form is kept.
     """
     first = F.lit(FIRST_DAY).cast("date")
 
     def moved(form: str) -> Column:
-        n = F.date_diff(F.try_to_timestamp(found, F.lit(form)).cast("date"), first)
-        pair = permuted(F.floor(n / 366), n % 366, (YEARS, 366), key, "date")
-        return F.when(n.between(0, 366 * YEARS - 1),
-                      F.date_format(F.date_add(first, let(pair, lambda p: p["a"] * 366 + p["b"]).cast("int")), form))
+        def image(n: Column) -> Column:
+            start, years, days = (F.coalesce(*(F.when(n >= span[0], F.lit(span[i])) for span in reversed(SPANS))) for i in range(3))
+            pair = permuted(F.floor((n - start) / days), (n - start) % days, (years, days), key, "date")
+            return F.when(n >= 0, F.date_format(F.date_add(first, let(pair, lambda p: start + p["a"] * days + p["b"]).cast("int")), form))
+
+        return let(F.date_diff(F.try_to_timestamp(found, F.lit(form)).cast("date"), first), image)
 
     return F.when(found.contains("/"), F.coalesce(moved("dd/MM/yyyy"), moved("MM/dd/yyyy"))).otherwise(moved("yyyy-MM-dd"))
 
@@ -168,7 +180,7 @@ def pseudonym(found: Column, key: str) -> Column:
     number = (F.when(whole(r"\d+(\.\d+){3}"), address(found, digits, key))
               .when(whole(r"\d{3}-\d{2}-\d{4}"), social(found, digits, key))
               .when(whole(r"\d{4}-\d{2}-\d{2}|\d{2}/\d{2}/\d{4}"), date(found, digits, key))
-              .when(whole(r"\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}"), card(found, digits, key))
+              .when(whole(CARD_DIGITS), card(found, digits, key))
               .otherwise(phone(found, digits, key)))
     return F.when(found.rlike("[:=]"), secret(found, key)).when(found.contains("@"), email(found, key)).otherwise(F.coalesce(number, found))
 

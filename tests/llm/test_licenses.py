@@ -24,3 +24,30 @@ def test_notices_are_found_where_they_stand(texts):
     assert (got[0][0].first_word, got[0][0].n_words, got[0][0].coverage) == (2, 7, 1.0)
     assert 0.8 <= got[1][0].coverage < 1
     assert li.with_licenses(texts(rows).limit(0)).count() == 0
+
+
+def test_related_licences_are_told_apart(texts):
+    gnu = ("# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU\n# {} as published by\n"
+           "# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.")
+    only = "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."
+    bsd = f"Copyright the author of the software. All rights reserved.\n{li.BSD}:\n1. {li.BSD_CLAUSES}"
+    isc = next(t[1] for t in li.TEMPLATES if t[0] == "ISC")
+    cases = [
+        (gnu.format("General Public License", "2"), "GPL-2.0-or-later"),
+        (gnu.format("General Public License", "3"), "GPL-3.0-or-later"),
+        (gnu.format("General Public License", "3").replace("# ", "// ").replace("General Public", "General\n// Public"), "GPL-3.0-or-later"),
+        (gnu.format("Affero General Public License", "3"), "AGPL-3.0-or-later"),
+        (gnu.format("Lesser General Public License", "2.1").replace("program", "library"), "LGPL-2.1-or-later"),
+        (gnu.format("Lesser General Public License", "3"), "LGPL-3.0-or-later"),
+        ("This program is free software; " + only, "GPL-2.0"),
+        ("It is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+        ("It is licensed under the GNU Affero General Public License, version 3.", "AGPL-3.0"),
+        (f"{bsd}\nTHIS SOFTWARE IS PROVIDED AS IS", "BSD-2-Clause"),
+        (f"{bsd}\n3. {li.BSD_NAMES}.\nTHIS SOFTWARE IS PROVIDED AS IS", "BSD-3-Clause"),
+        (f"{li.BSD}.", "BSD-2-Clause OR BSD-3-Clause"),
+        (f"{isc}, provided that the above copyright notice appears in all copies. The software is provided as is", "ISC"),
+        (f"{isc}. The software is provided as is", "0BSD"),
+    ]
+    got = [r.licenses for r in li.with_licenses(texts([text for text, _ in cases])).orderBy("doc_id").collect()]
+    assert [[m.license for m in g] for g in got] == [[name] for _, name in cases]
+    assert got[9][0].coverage > 0.95 and got[10][0].coverage > 0.95

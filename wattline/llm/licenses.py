@@ -4,6 +4,8 @@ Where the words of a licence template stand close together, text and template ar
 words that occur once in both are anchors, the longest run of anchors in rising order is
 kept, and the gaps between them are aligned in the same way.  The share of template words
 that find a partner is the coverage, so changed names, years and line breaks do no harm.
+Related licences share most of their words; the phrases that tell them apart must be complete,
+and of matches that overlap the one with the most words stays.
 """
 
 from __future__ import annotations
@@ -22,25 +24,56 @@ from wattline.session import ship_package
 #: Template words that a long notice may lack; short ones must be complete.
 MAY_LACK, LONG = 0.2, 20
 
-#: Public licence notices, by SPDX identifier.
+BSD = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"
+BSD_CLAUSES = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. "
+               "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+               "disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_NAMES = ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived "
+             "from this software without specific prior written permission")
+
+
+def gnu_notices(name: str, title: str, version: str) -> list[tuple[str, ...]]:
+    """The usual notices of a GNU licence, for one version alone and for later ones too."""
+    title, version = f"GNU {title}", f"version {version}"
+    short = f"licensed under the {title}, {version}"
+    free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title}"
+    by = "as published by the Free Software Foundation"
+    later = f"{name}-or-later"
+    return [(name, short, title, version), (later, f"{short} or later", title, f"{version} or later"),
+            (later, f"{short} or any later version", title, version, "any later version"),
+            (name, f"{free} {version} {by}", f"{title} {version}"), (name, f"{free} {by}, {version}", title, version),
+            (later, f"{free} {by}, either {version} of the License, or (at your option) any later version", title, version, "any later version")]
+
+
+#: Public licence notices: SPDX identifier, text, and phrases of it that must be complete.
 TEMPLATES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
             "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                         "option) any later version"),
-    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-                     "the following conditions are met"),
+    ("BSD-2-Clause OR BSD-3-Clause", BSD),
+    ("BSD-2-Clause", f"{BSD} {BSD_CLAUSES}", "materials provided with the distribution"),
+    ("BSD-3-Clause", f"{BSD} {BSD_CLAUSES} {BSD_NAMES}", "endorse or promote products"),
+    ("BSD-4-Clause", f"{BSD} {BSD_CLAUSES} All advertising materials mentioning features or use of this software must display the following "
+                     f"acknowledgement: This product includes software developed by the organization. {BSD_NAMES}",
+     "advertising materials mentioning features", "endorse or promote products"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. "
+             "The software is provided \"as is\"", "granted the software is provided"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *gnu_notices("GPL-2.0", "General Public License", "2"),
+    *gnu_notices("GPL-3.0", "General Public License", "3"),
+    *gnu_notices("LGPL-2.0", "Library General Public License", "2"),
+    *gnu_notices("LGPL-2.1", "Lesser General Public License", "2.1"),
+    *gnu_notices("LGPL-3.0", "Lesser General Public License", "3"),
+    *gnu_notices("AGPL-3.0", "Affero General Public License", "3"),
 ]
+#: Signs that begin comment lines, besides the marks.
+COMMENT = b"/-="
 MARKS = b".,;:!?\"'()[]{}<>#*$%&|"
 
 
@@ -84,45 +117,80 @@ def aligned(a: list[bytes], b: list[bytes]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+class Template:
+    """A licence notice prepared for the search."""
+
+    def __init__(self, name: str, text: str, *phrases: str):
+        self.name, self.words = name, bare_words(text.encode())
+        self.need = len(self.words) - (int(MAY_LACK * len(self.words)) if len(self.words) >= LONG else 0)
+        self.width = len(self.words) + len(self.words) // 4
+        self.known = frozenset(self.words)
+        #: First and last place of each phrase that must be complete.
+        self.phrases = []
+        for phrase in (bare_words(p.encode()) for p in phrases):
+            first = next(i for i in range(len(self.words)) if self.words[i:i + len(phrase)] == phrase)
+            self.phrases.append((first, first + len(phrase)))
+        self.musts = frozenset(w for a, b in self.phrases for w in self.words[a:b])
+
+    def may_be_in(self, present: set[bytes]) -> bool:
+        """Whether a text with these words can hold the notice."""
+        return self.musts <= present and len(self.known - present) <= len(self.words) - self.need
+
+    def fits(self, words: list[bytes], pairs: list[tuple[int, int]]) -> bool:
+        """Whether enough words are aligned, and each phrase with no other word inside."""
+        if len(pairs) < self.need:
+            return False
+        at = {b: a for a, b in pairs}
+        inside = lambda a, b: sum(bool(w.strip(COMMENT)) for w in words[at[a]:at[b - 1] + 1])
+        return all(all(i in at for i in range(a, b)) and inside(a, b) == b - a for a, b in self.phrases)
+
+
 class Scanner:
-    """Templates prepared for the search."""
+    """Searches texts for the notices of a list."""
 
-    def __init__(self, templates: list[tuple[str, str]]):
-        self.templates = [(name, bare_words(text.encode())) for name, text in templates]
-        self.bits: dict[bytes, int] = {}
-        for i, (_, words) in enumerate(self.templates):
-            for w in words:
-                self.bits[w] = self.bits.get(w, 0) | 1 << i
+    def __init__(self, templates: list[tuple[str, ...]]):
+        self.templates = [Template(*t) for t in templates]
 
     def scan(self, text: bytes) -> list[dict]:
         """Every licence in a text with its coverage and the words it spans."""
         words = bare_words(text)
-        marks = np.fromiter((self.bits.get(w, 0) for w in words), dtype=np.int64, count=len(words))
-        out = []
-        for i, (name, template) in enumerate(self.templates):
-            need = len(template) - (int(MAY_LACK * len(template)) if len(template) >= LONG else 0)
-            hits = np.flatnonzero(marks >> i & 1)
-            if len(hits) < need:
+        present = set(words)
+        found = []
+        for t in self.templates:
+            if not t.may_be_in(present):
+                continue
+            hits = np.flatnonzero(np.fromiter((w in t.known for w in words), dtype=bool, count=len(words)))
+            if len(hits) < t.need:
                 continue
             # From each hit to the one that completes the words needed: dense places only.
-            width = len(template) + len(template) // 4
-            dense = hits[:len(hits) - need + 1][hits[need - 1:] - hits[:len(hits) - need + 1] < width]
+            dense = hits[:len(hits) - t.need + 1][hits[t.need - 1:] - hits[:len(hits) - t.need + 1] < t.width]
             after = 0
             for start in dense.tolist():
                 if start < after:
                     continue
-                pairs = aligned(words[start:start + width], template)
-                if len(pairs) >= need:
-                    after = start + pairs[-1][0] + 1
-                    out.append({"license": name, "coverage": len(pairs) / len(template), "first_word": start + pairs[0][0], "n_words": after - start - pairs[0][0]})
-        return sorted(out, key=lambda m: (m["first_word"], -m["n_words"]))
+                part = words[start:start + t.width]
+                pairs = aligned(part, t.words)
+                if t.fits(part, pairs):
+                    if pairs[0][0]:  # the words before the notice took room from its end
+                        start += pairs[0][0]
+                        part = words[start:start + t.width]
+                        pairs = max([(a - pairs[0][0], b) for a, b in pairs], aligned(part, t.words), key=len)
+                    first, after = start + pairs[0][0], start + pairs[-1][0] + 1
+                    found.append((len(pairs), {"license": t.name, "coverage": len(pairs) / len(t.words), "first_word": first, "n_words": after - first}))
+        taken, out = np.zeros(len(words), dtype=bool), []
+        for _, match in sorted(found, key=lambda m: (-m[0], -m[1]["coverage"], m[1]["first_word"])):
+            span = slice(match["first_word"], match["first_word"] + match["n_words"])
+            if not taken[span].any():
+                taken[span] = True
+                out.append(match)
+        return sorted(out, key=lambda m: m["first_word"])
 
 
 FOUND = "array<struct<license:string,coverage:double,first_word:int,n_words:int>>"
 FOUND_ARROW = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
 
 
-def with_licenses(docs: DataFrame, templates: list[tuple[str, str]] | None = None) -> DataFrame:
+def with_licenses(docs: DataFrame, templates: list[tuple[str, ...]] | None = None) -> DataFrame:
     """``docs`` with the licences found in ``text`` in ``licenses``, which replaces a column of that name.
 
     The list is in order of appearance and empty where there is none, as for null texts.

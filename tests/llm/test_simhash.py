@@ -77,6 +77,14 @@ def test_classes_of_odd_rows(spark, texts):
     assert sorted((r.doc_id or -1) for r in kept.collect()) == [-1, 3, 6, 8]
 
 
+def test_every_class_keeps_a_row_whatever_its_ids(texts):
+    one, two, three = "the first text has words of its own", "quite another sentence stands here now", "numbers and letters fill a third row"
+    docs = texts([(None, one), (None, two), (None, two), (4, three), (None, three), (9, one + " twice over"), (9, "short and different from all others")])
+    got = simhash.without_near_duplicates(docs, max_bits=0).collect()
+    assert sorted((r.doc_id or -1, r.text) for r in got) == sorted(
+        [(-1, one), (-1, two), (4, three), (9, one + " twice over"), (9, "short and different from all others")])
+
+
 def test_no_documents(texts, spark):
     docs = texts([(1, "a")]).limit(0)
     assert simhash.near_duplicate_classes(docs).count() == 0

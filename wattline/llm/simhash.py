@@ -52,15 +52,16 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the signed 64-bit ``code`` of every row; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, *others: str) -> DataFrame:
+    """``doc_id``, the signed 64-bit ``code`` and ``others``, whole numbers, of every row; a null text counts as empty."""
 
     def run(batches):
         for batch in small_batches(batches):
             codes = np.array([fingerprint(x, shingle_words) for x in utf8(batch.column(1))], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64))], ["doc_id", "code"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(codes.view(np.int64)), *batch.columns[2:]], ["doc_id", "code", *others])
 
-    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, code long")
+    schema = ", ".join(f"{name} long" for name in ("doc_id", "code", *others))
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text", *others), run, schema)
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -211,6 +212,13 @@ def close_links(codes: DataFrame, max_bits: int = MAX_BITS, bucket_limit: int =
     return links_in_buckets(usual, max_bits).union(close_by_neighbours(rest, max_bits)).distinct()
 
 
+def rooted(codes: DataFrame, max_bits: int) -> DataFrame:
+    """``codes``, one row for each ``code``, with the ``root`` that all codes of a component share."""
+    codes = stored(codes, "codes")
+    roots = connected_components(close_links(codes.select("code"), max_bits))
+    return codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+
+
 def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row for each row of ``docs``: ``doc_id``, ``fingerprint`` and ``component_id``.
 
@@ -220,9 +228,7 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     often as they come; other columns of ``docs`` are ignored.
     """
     prints = stored(fingerprints(docs, shingle_words), "fingerprints")
-    codes = stored(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), "codes")
-    roots = connected_components(close_links(codes.select("code"), max_bits))
-    grouped = codes.join(roots.withColumnRenamed("node", "code"), "code", "left").withColumn("root", F.coalesce("root", "code"))
+    grouped = rooted(prints.groupBy("code").agg(F.min("doc_id").alias("first_id")), max_bits)
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
     classes = grouped.join(smallest, "root").select("code", "component_id")
     return prints.join(classes, "code").select(
@@ -237,9 +243,12 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``docs`` with one row of each near-duplicate class: the one with the smallest id.
 
-    Of several rows with that id one stays.  A class without any id keeps one row.
+    Of several texts with that id, or of a class without any id, the one with the smallest
+    hash stays, once.
     """
-    classes = near_duplicate_classes(docs, shingle_words, max_bits)
-    ids = classes.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(known_id("doc_id").alias("kept_id")).distinct()
-    kept = docs.join(ids, known_id(docs["doc_id"]) == ids["kept_id"], "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    marked = docs.withColumn("_id", known_id("doc_id")).withColumn("_text_hash", F.xxhash64("text"))
+    prints = stored(fingerprints(marked, shingle_words, "_text_hash"), "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), known_id("doc_id").alias("_id"), "_text_hash")).alias("first")
+    kept = rooted(prints.groupBy("code").agg(first), max_bits).groupBy("root").agg(F.min("first").alias("first"))
+    rows = marked.join(kept.select("first._id", "first._text_hash"), ["_id", "_text_hash"], "left_semi")
+    return rows.dropDuplicates(["_id", "_text_hash"]).select(*docs.columns)

@@ -42,6 +42,7 @@ def test_cut_characters_decode_like_the_librarys(library, pairs):
 
 def test_tokens_are_final_once_the_lookahead_has_passed(pairs):
     rng = random.Random(5)
+    longest = max(map(len, pairs.token_bytes.values()))
     for _ in range(30):
         text = "".join(rng.choices("aehinrst", k=1500)).encode()
         fed = 0
@@ -54,7 +55,7 @@ def test_tokens_are_final_once_the_lookahead_has_passed(pairs):
 
         done, out = 0, []
         for token in pairs.stream(chunks()):
-            assert fed - done <= pairs.lookahead + 10 + max(map(len, pairs.token_bytes.values())) or fed >= len(text)
+            assert fed - done <= pairs.lookahead + 10 + longest or fed >= len(text)
             done += len(pairs.token_bytes[token])
             out.append(token)
         assert out == pairs.merge(text)

@@ -17,15 +17,17 @@ import json
 import os
 import re
 from functools import lru_cache
+from hashlib import sha256
 from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import list_array, read_documents, small_batches
+from wattline.llm.common import list_array, map_batches, read_documents, small_batches
 from wattline.session import ship_package
 
 #: How byte-level tokenizers cut text into pieces; merges never cross a cut.
@@ -221,12 +223,36 @@ def decoded(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     return docs.drop("decoded").withColumn("decoded", decode("ids"))
 
 
+def ids_digest(ids: np.ndarray) -> str:
+    """SHA-256 of the ids as decimal numbers joined by commas."""
+    digest = sha256()
+    for at in range(0, len(ids), SEGMENT):
+        part = pa.array(ids[at:at + SEGMENT]).cast(pa.string())
+        digest.update(b"," * (at > 0) + pc.binary_join(pa.ListArray.from_arrays([0, len(part)], part), ",")[0].as_py().encode())
+    return digest.hexdigest()
+
+
 def token_round_trip(docs: DataFrame, tokenizer_json: str) -> DataFrame:
-    """Token count, and digests of the ids and of the text decoded from them, by document."""
-    both = decoded(encoded(docs.select("doc_id", "text"), tokenizer_json), tokenizer_json)
-    return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    """Token count, and digests of the ids and of the text decoded from them, by document.
+
+    Texts are encoded and decoded in one pass, so a task holds the vocabulary once and the
+    ids of a few texts at a time.
+    """
+
+    def run(batches):
+        pairs = byte_pairs(tokenizer_json)
+        for batch in small_batches(batches, 1 << 20):
+            counts, digests, texts = [], [], []
+            for text in batch.column(1):
+                ids = pairs.encode(text.as_py() or "")
+                counts.append(len(ids))
+                digests.append(ids_digest(ids))
+                texts.append(sha256(pairs.decode(ids).encode()).hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.string()), pa.array(texts, pa.string())],
+                                             ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(docs.select("doc_id", "text"), run, f"doc_id {kind}, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:

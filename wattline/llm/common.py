@@ -31,6 +31,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(docs: DataFrame, wanted: str) -> str:
+    """``wanted``, with underscores before it until ``docs`` has no column of that name."""
+    taken = {name.lower() for name in docs.columns}
+    while wanted.lower() in taken:
+        wanted = "_" + wanted
+    return wanted
+
+
 def known_id(column: str | Column) -> Column:
     """A document id in which ``NO_ID`` replaces null, so joins and orders keep the row."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(NO_ID)).cast("long")

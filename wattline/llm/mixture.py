@@ -16,7 +16,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.common import read_documents, stored
+from wattline.llm.common import free_name, read_documents, stored
 
 #: How often the rarest source may be repeated for one pass over the largest.
 MAX_REPEATS = 2.0
@@ -145,21 +145,22 @@ def with_cuts(sized: DataFrame, portions: list[Portion], budgets: list[float]) -
     return portions
 
 
-def mixed(docs: DataFrame, portions: list[Portion]) -> DataFrame:
-    """The rows of ``docs`` as often as the mixture has them, with ``pass`` and ``weight``.
+def mixed(docs: DataFrame, portions: list[Portion], number: str = "pass", weight: str = "weight") -> DataFrame:
+    """The rows of ``docs`` as often as the mixture has them, with their pass and source weight.
 
-    ``pass`` counts from 0.  Rows keep all other columns; columns of these two names are
-    replaced.  Rows with the same id share a place in the permutation, so they are taken
+    The pass counts from 0; it is called ``number``.  Rows keep all other columns; columns
+    of these two names are replaced.  Rows with the same id share a place in the permutation, so they are taken
     or left together.  A null source is a source of its own.
     """
-    kept = docs.drop("pass", "weight")
+    kept = docs.drop(number, weight)
+    portion = free_name(docs, "portion")
     plan = docs.sparkSession.createDataFrame([astuple(p) for p in portions], PORTION)
-    plan = F.broadcast(plan.select(F.struct("*").alias("_portion")))
-    block = block_place("_portion.n_blocks")
-    again = (block < F.col("_portion.cut_block")) | ((block == F.col("_portion.cut_block")) & (place("doc_id") <= F.col("_portion.cut_place")))
-    times = F.col("_portion.passes") + again.cast("int")
-    joined = kept.join(plan, kept["source"].eqNullSafe(F.col("_portion.source"))).where(times > 0)
-    return joined.select(*kept.columns, F.explode(F.sequence(F.lit(0), times - 1)).alias("pass"), F.col("_portion.weight").alias("weight"))
+    plan = F.broadcast(plan.select(F.struct("*").alias(portion)))
+    block = block_place(f"{portion}.n_blocks")
+    again = (block < F.col(f"{portion}.cut_block")) | ((block == F.col(f"{portion}.cut_block")) & (place("doc_id") <= F.col(f"{portion}.cut_place")))
+    times = F.col(f"{portion}.passes") + again.cast("int")
+    joined = kept.join(plan, kept["source"].eqNullSafe(F.col(f"{portion}.source"))).where(times > 0)
+    return joined.select(*kept.columns, F.explode(F.sequence(F.lit(0), times - 1)).alias(number), F.col(f"{portion}.weight").alias(weight))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -175,4 +176,5 @@ def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def mixed_documents(docs: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
     """``docs`` repeated as the mixture wants; every row is there once at least."""
-    return mixed(docs, plan_mixture(sized_documents(docs), max_repeats)).select(*docs.columns)
+    portions = plan_mixture(sized_documents(docs), max_repeats)
+    return mixed(docs, portions, free_name(docs, "pass"), free_name(docs, "weight")).select(*docs.columns)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm.common import map_batches, read_documents, small_batches, utf8
+from wattline.llm.common import free_name, map_batches, read_documents, small_batches, utf8
 from wattline.session import ship_package, table_path
 
 #: Hash slots for words; the structure statistics follow them.
@@ -156,11 +156,11 @@ def train(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_LIMIT) -> Fa
     return fit(rows, got["quality"].to_numpy())
 
 
-def scored(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
-    """``docs`` with ``score`` (0 to 1, higher: better) after its columns.
+def scored(docs: DataFrame, machine: FactorisationMachine, name: str = "score") -> DataFrame:
+    """``docs`` with the score (0 to 1, higher: better) after its columns.
 
-    A null or empty text is scored by its statistics alone.  A column of ``docs`` that is
-    already called ``score`` is replaced.
+    A null or empty text is scored by its statistics alone.  A column of ``docs`` that
+    already has the ``name`` of the score is replaced.
     """
     ship_package(docs.sparkSession)
 
@@ -171,7 +171,7 @@ def scored(docs: DataFrame, machine: FactorisationMachine) -> DataFrame:
             out.append(machine.probabilities([features(t, n) for t, n in zip(utf8(part.column(0)), part.column(1).to_pylist())]))
         return pa.array(np.concatenate(out))
 
-    return docs.drop("score").withColumn("score", score("text", F.col("n_chars").cast("long")))
+    return docs.drop(name).withColumn(name, score("text", F.col("n_chars").cast("long")))
 
 
 def read_labels(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -190,4 +190,5 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that a model trained on ``labels`` takes for good text."""
     machine = train(docs, labels)
-    return scored(docs, machine).where("score >= 0.5").select(*docs.columns)
+    name = free_name(docs, "score")
+    return scored(docs, machine, name).where(F.col(name) >= 0.5).select(*docs.columns)

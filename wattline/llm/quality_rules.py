@@ -119,7 +119,7 @@ def judged(docs: DataFrame) -> DataFrame:
     patterns = {r["votes"]: r["count"] for r in found.groupBy("votes").count().collect()}
     chances = posteriors(patterns, len(rules))
     table = docs.sparkSession.createDataFrame(list(chances.items()), "votes string, quality double")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words").cast("long") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return found.join(F.broadcast(table), "votes").withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("quality") >= 0.5))
 
 

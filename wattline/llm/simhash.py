@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from wattline.llm.common import known_id, map_batches, original_id, read_documents, small_batches, stored, utf8
+from wattline.llm.common import free_name, known_id, map_batches, original_id, read_documents, small_batches, stored, utf8
 from wattline.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -246,9 +246,10 @@ def without_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Of several texts with that id, or of a class without any id, the one with the smallest
     hash stays, once.
     """
-    marked = docs.withColumn("_id", known_id("doc_id")).withColumn("_text_hash", F.xxhash64("text"))
-    prints = stored(fingerprints(marked, shingle_words, "_text_hash"), "fingerprints")
-    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), known_id("doc_id").alias("_id"), "_text_hash")).alias("first")
+    number, digest = free_name(docs, "number"), free_name(docs, "digest")
+    marked = docs.withColumn(number, known_id("doc_id")).withColumn(digest, F.xxhash64("text"))
+    prints = stored(fingerprints(marked, shingle_words, digest), "fingerprints")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), known_id("doc_id").alias(number), digest)).alias("first")
     kept = rooted(prints.groupBy("code").agg(first), max_bits).groupBy("root").agg(F.min("first").alias("first"))
-    rows = marked.join(kept.select("first._id", "first._text_hash"), ["_id", "_text_hash"], "left_semi")
-    return rows.dropDuplicates(["_id", "_text_hash"]).select(*docs.columns)
+    rows = marked.join(kept.select(f"first.{number}", f"first.{digest}"), [number, digest], "left_semi")
+    return rows.dropDuplicates([number, digest]).select(*docs.columns)

@@ -40,9 +40,9 @@ def corpus(seed, n=60):
 
 
 @pytest.mark.parametrize("length", [16, 100])
-@pytest.mark.parametrize("collection", [br.COLLECTION, 1000])
-def test_same_bytes_as_a_table_of_all_windows(texts, monkeypatch, length, collection):
-    monkeypatch.setattr(br, "COLLECTION", collection)  # a small one crowds the common grams
+@pytest.mark.parametrize("largest_gram", [br.LARGEST_GRAM, 1000])
+def test_same_bytes_as_a_table_of_all_windows(texts, monkeypatch, length, largest_gram):
+    monkeypatch.setattr(br, "LARGEST_GRAM", largest_gram)  # a small one crowds the common grams
     rows = corpus(length)
     got = {r.doc_id: tuple(r)[1:4] + (bytes(r.kept),) for r in br.without_byte_repeats(texts(rows), length).collect()}
     assert got == brute([(i, t.encode()) for i, t in rows], length)

@@ -29,10 +29,14 @@ from wattline.llm.common import known_id, map_batches, original_id, read_documen
 LENGTH = 100
 #: Window starts that are hashed at once.
 SLICE = 1 << 18
-#: Bytes of a collection; one with a very common gram holds up to three times as many more.
-COLLECTION = 1 << 19
+#: Bytes of a collection, about; smaller ones stay in the processor's cache.
+COLLECTION = 1 << 17
+#: Bytes of the pieces that one gram may bring into a collection.
+LARGEST_GRAM = 3 << 19
 #: States of a piece: to be compared, known to repeat, or one of too many under its gram.
 OPEN, REPEATS, CROWDED = 0, 1, 2
+#: Stands for the number of windows of a piece that is one window, filed under its content.
+BY_CONTENT = 0
 PIECES = "gram long, content long, id long, place long, state byte"
 
 
@@ -42,6 +46,11 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> np.uint64(29)
 
 
+def signed(value: int) -> int:
+    """The signed 64-bit integer with the bits of ``value``."""
+    return value - (1 << 64) if value >> 63 else value
+
+
 def packed_place(key, start, count):
     """A text's key, a start in the text and a number of consecutive starts in one integer that sorts in this order."""
     return (np.int64(key) << 46) | (np.asarray(start, np.int64) << 15) | count
@@ -125,25 +134,9 @@ def text_pieces(texts: DataFrame, length: int) -> DataFrame:
     return map_batches(texts.select("id", "text_key", "text"), run, PIECES)
 
 
-def single_windows(cut: DataFrame, length: int) -> DataFrame:
-    """Every window of crowded pieces as a piece of its own, filed under its whole content."""
-
-    def run(batches):
-        for batch in small_batches(batches, 1 << 20):
-            rows = []
-            for doc, place, data in zip(*(batch[c].to_pylist() for c in ("id", "place", "data"))):
-                key, start, count = unpacked_place(place)
-                codes = np.fromiter((xxhash.xxh3_64_intdigest(data[i:i + length]) for i in range(count)), np.uint64, count).view(np.int64)
-                rows.append(np.stack([codes, codes, np.full(count, doc), packed_place(key, start + np.arange(count), 1), np.zeros_like(codes)]))
-            if rows:
-                yield as_batch(merged(np.concatenate(rows, axis=1)))
-
-    return map_batches(cut, run, PIECES)
-
-
 def met(pieces: DataFrame, length: int) -> DataFrame:
     """Pieces that share their gram with another one, and whether they are open, repeat or crowded."""
-    limit = 3 * COLLECTION // (2 * length)
+    limit = LARGEST_GRAM // (2 * length)
 
     def run(batches):
         held, size, open_gram = [], 0, None
@@ -174,7 +167,10 @@ def met(pieces: DataFrame, length: int) -> DataFrame:
 
 
 def with_data(found: DataFrame, spread: DataFrame, length: int) -> DataFrame:
-    """``gram``, ``id``, ``place`` and the bytes (``data``) of pieces, cut from their texts."""
+    """``gram``, ``id``, ``place`` and the bytes (``data``) of pieces, cut from their texts.
+
+    Each window of a crowded piece becomes a piece of its own, filed under its whole content.
+    """
 
     def run(batches):
         for batch in small_batches(batches):
@@ -182,13 +178,16 @@ def with_data(found: DataFrame, spread: DataFrame, length: int) -> DataFrame:
             for doc, key, text, wanted in zip(*(c.to_pylist() for c in batch.columns)):
                 for piece in wanted:
                     own, start, count = unpacked_place(piece["place"])
-                    if own == key:
+                    if own == key and piece["state"] == CROWDED:
+                        windows = [text[i:i + length] for i in range(start, start + count)]
+                        out += [(signed(xxhash.xxh3_64_intdigest(w)), doc, int(packed_place(key, start + i, BY_CONTENT)), w) for i, w in enumerate(windows)]
+                    elif own == key:
                         out.append((piece["gram"], doc, piece["place"], text[start:start + count + length - 1]))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
                                                  ["gram", "id", "place", "data"])
 
-    lists = found.groupBy("id").agg(F.collect_list(F.struct("gram", "place")).alias("wanted"))
+    lists = found.groupBy("id").agg(F.collect_list(F.struct("gram", "place", "state")).alias("wanted"))
     return map_batches(spread.join(lists, "id").select("id", "text_key", "text", "wanted"), run, "gram long, id long, place long, data binary")
 
 
@@ -203,11 +202,11 @@ def suffix_order(codes: np.ndarray, left: np.ndarray) -> np.ndarray:
     keys = np.zeros(n, np.uint64)
     for i in range(7):
         keys = keys << np.uint64(9) | padded[i:i + n] * (left >= i)
-    order = np.argsort(keys)
+    order = np.argsort(keys).astype(np.int32)
     keys = keys[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
     size = np.diff(np.r_[first, n])
-    rank = np.empty(n, np.int64)
+    rank = np.empty(n, np.int32)
     rank[order] = np.repeat(first, size)
     tied, known, bits = np.flatnonzero(np.repeat(size > 1, size)), 7, np.uint64(21)
     while len(tied):
@@ -236,7 +235,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     n = len(codes)
     if n >= 1 << 21:
         raise ValueError("a collection holds two million bytes at most")
-    left = np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(n)
+    left = (np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(n)).astype(np.int32)
     order = suffix_order(codes, left)
     place = np.empty(n, np.int32)
     place[order] = np.arange(n, dtype=np.int32)
@@ -248,10 +247,10 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     following, preceding = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_left[:-1][same]], preceding[by_left[1:][same]] = by_left[1:][same], by_left[:-1][same]
     prefix = np.full(n + 1, length, np.int32)  # common with the suffix before; ``length`` while it is open
-    low, high = np.array([0]), np.array([n - 1])
+    low, high = np.zeros(1, np.int32), np.full(1, n - 1, np.int32)
     for size in range(length):
         width = high - low + 1
-        inside = np.arange(width.sum()) + np.repeat(low - np.cumsum(width) + width, width)
+        inside = np.arange(width.sum(), dtype=np.int32) + np.repeat((low - np.cumsum(width) + width).astype(np.int32), width)
         letter = transform[inside] > 0
         lows = np.sort(to_left[inside[letter & (preceding[inside] < np.repeat(low, width))]])
         highs = np.sort(to_left[inside[letter & (following[inside] > np.repeat(high, width))]])
@@ -269,6 +268,8 @@ def repeats_in(strings: DataFrame, length: int) -> DataFrame:
 
     def compare(rows):
         docs, places, data = (np.concatenate([r[i] for r in rows]) for i in range(3))
+        if not len(docs):
+            return pa.RecordBatch.from_arrays([pa.array(docs), pa.array(places)], ["id", "place"])
         at, group = repeated_suffixes(data.tolist(), length)
         begin = np.cumsum([0] + [len(d) + 1 for d in data])
         owner = np.searchsorted(begin, at, side="right") - 1
@@ -285,21 +286,32 @@ def repeats_in(strings: DataFrame, length: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([pa.array(doc[first]), pa.array(place[first] - 1 + np.diff(np.r_[first, len(doc)]))], ["id", "place"])
 
     def run(batches):
-        held, size, last = [], 0, None
+        held, size, last, rank = [], 0, None, 0
         for batch in small_batches(batches, COLLECTION // 4):
             gram, doc, place = (batch.column(i).to_numpy() for i in range(3))
             data = np.array(batch.column(3).to_pylist() + [None], dtype=object)[:-1]
-            cuts = np.flatnonzero(np.r_[gram[0] != last, gram[1:] != gram[:-1]])
+            new = np.r_[gram[0] != last, gram[1:] != gram[:-1]]
+            first = np.maximum.accumulate(np.where(new, np.arange(len(gram)), 0))
+            ranks = np.arange(len(gram)) - first + np.where(np.cumsum(new) > 0, 0, rank)
+            last, rank = gram[-1], ranks[-1] + 1
+            # Windows filed under their content are equal: the third and later repeat like the second, a lone one doesn't.
+            by_content = unpacked_place(place)[2] == BY_CONTENT
+            known = by_content & (ranks >= 2)
+            if known.any():
+                yield pa.RecordBatch.from_arrays([pa.array(doc[known]), pa.array(place[known] + 1)], ["id", "place"])
+            known |= by_content & new & np.r_[new[1:], False]
+            cuts = np.flatnonzero(new)
             if size + batch.nbytes > COLLECTION and len(cuts):
-                yield compare(held + [(doc[:cuts[-1]], place[:cuts[-1]], data[:cuts[-1]])])
+                early = np.arange(len(gram)) < cuts[-1]
+                yield compare(held + [tuple(c[early & ~known] for c in (doc, place, data))])
                 held, size = [], 0
-                doc, place, data = doc[cuts[-1]:], place[cuts[-1]:], data[cuts[-1]:]
-            held.append((doc, place, data))
-            size, last = size + sum(map(len, data)), gram[-1]
+                doc, place, data, known = (c[cuts[-1]:] for c in (doc, place, data, known))
+            held.append((doc[~known], place[~known], data[~known]))
+            size += sum(map(len, held[-1][2]))
         if held:
             yield compare(held)
 
-    return map_batches(strings.repartition("gram").sortWithinPartitions("gram"), run, "id long, place long")
+    return map_batches(strings.repartition("gram").sortWithinPartitions("gram", "id", "place"), run, "id long, place long")
 
 
 def without_byte_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -317,11 +329,7 @@ def without_byte_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     texts = docs.select(known_id("doc_id").alias("id"), F.pmod(F.xxhash64(text), F.lit(1 << 16)).alias("text_key"), text.alias("text"))
     spread = texts.repartition("id")  # all joins with texts read this exchange
     found = stored(met(text_pieces(texts, length), length).drop("content"), "pieces")
-    crowded = found.where(F.col("state") == CROWDED)
-    if not crowded.isEmpty():
-        windows = stored(met(single_windows(with_data(crowded, spread, length), length), length).drop("content"), "windows")
-        found = found.where(F.col("state") != CROWDED).union(windows)
-    compared = repeats_in(with_data(found.where(F.col("state") == OPEN), spread, length), length)
+    compared = repeats_in(with_data(found.where(F.col("state") != REPEATS), spread, length), length)
     repeats = compared.union(found.where(F.col("state") == REPEATS).select("id", "place"))
 
     def cut(batches):

@@ -14,7 +14,7 @@ _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 _PARSE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000
-_MAX_MILLIS = 9_223_372_036_854_775
+MAX_MILLIS = 9_223_372_036_854_775
 
 
 def _col(c) -> Column:
@@ -36,7 +36,7 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
     """
     s = _col(c)
     date = r"\d{4}([-/])\d{2}\1\d{2}" if slash_dates else r"\d{4}-\d{2}-\d{2}"
-    pattern = rf"^{date}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?{_ZONE}?$"
+    pattern = rf"^{date}[T ]\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?{_ZONE}?\z"
     text = F.translate(s, " /", "T-") if slash_dates else F.translate(s, " ", "T")
     # A timestamp holds microseconds; the parser takes nine digits of a longer fraction.
     text = F.when(F.length(s) > 29, F.regexp_replace(text, r"(\.\d{9})\d+", "$1")).otherwise(text)
@@ -45,14 +45,14 @@ def parse_iso_utc(c, slash_dates: bool = False, bare_date: bool = False,
     parsed = F.when(s.rlike(pattern), F.try_to_timestamp(zoned, F.lit(_PARSE_FORMAT)))
     if bare_date:
         parsed = F.when(
-            s.rlike(r"^\d{4}-\d{2}-\d{2}$"),
+            s.rlike(r"^\d{4}-\d{2}-\d{2}\z"),
             F.try_to_timestamp(F.concat(s, F.lit("T00:00:00Z")), F.lit(_PARSE_FORMAT)),
         ).otherwise(parsed)
     if epoch_millis:
         # A larger number is past the last timestamp that fits into microseconds.
         millis = s.try_cast("bigint")
-        parsed = F.when(s.rlike(r"^\d+$"), F.timestamp_millis(
-            F.when(millis <= _MAX_MILLIS, millis))).otherwise(parsed)
+        parsed = F.when(s.rlike(r"^\d+\z"), F.timestamp_millis(
+            F.when(millis <= MAX_MILLIS, millis))).otherwise(parsed)
     return parsed
 
 

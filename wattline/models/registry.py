@@ -96,9 +96,8 @@ def entry_path(spark: SparkSession, name: str, fingerprint: str) -> str:
     return f"{store_root(spark)}/{name}/{fingerprint}"
 
 
-def cached_table(spark: SparkSession, name: str, fingerprint: str,
-                 build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored table ``name`` for ``fingerprint``, built and written on first use.
+def stored_path(spark: SparkSession, name: str, fingerprint: str, write: Callable[[str], None]) -> str:
+    """Folder of the stored entry ``name`` for ``fingerprint``, written on first use.
 
     Every writer uses its own version folder and publishes it through the marker, so
     jobs that build the same entry at once never overwrite each other's files.
@@ -107,20 +106,13 @@ def cached_table(spark: SparkSession, name: str, fingerprint: str,
     version = _published(spark, entry)
     if version is None:
         tag = f"v-{uuid.uuid4().hex[:12]}"
-        build().write.mode("overwrite").parquet(f"{entry}/{tag}")
+        write(f"{entry}/{tag}")
         _publish(spark, entry, tag)
         version = f"{entry}/{tag}"
-    return spark.read.parquet(version)
+    return version
 
 
-def cached_artifact(spark: SparkSession, name: str, fingerprint: str,
-                    write: Callable[[str], None], read: Callable[[str], object]):
-    """Any stored artifact (for example an MLlib model): written once, read by every caller."""
-    entry = entry_path(spark, name, fingerprint)
-    version = _published(spark, entry)
-    if version is None:
-        tag = f"v-{uuid.uuid4().hex[:12]}"
-        write(f"{entry}/{tag}")
-        _publish(spark, entry, tag)
-        version = f"{entry}/{tag}"
-    return read(version)
+def cached_table(spark: SparkSession, name: str, fingerprint: str,
+                 build: Callable[[], DataFrame]) -> DataFrame:
+    """The stored table ``name`` for ``fingerprint``, built and written on first use."""
+    return spark.read.parquet(stored_path(spark, name, fingerprint, lambda path: build().write.parquet(path)))

@@ -1,8 +1,10 @@
-"""Join helpers: broadcasting a dimension only after its size is checked."""
+"""Join helpers: broadcasts of a checked size, and joins to the latest earlier row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Rows a dimension may have and still be shipped to every task.
@@ -19,3 +21,38 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if dim.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(dim)
     return dim
+
+
+#: Part of a history that is worked through in one piece, in microseconds: a day.
+ASOF_SLICE = 86_400_000_000
+
+
+def asof_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, name: str, slice_micros: int = ASOF_SLICE) -> DataFrame:
+    """``left`` with ``name``: the latest row of ``right`` with the same keys at or before its ``time``.
+
+    ``name`` is a struct of the time and the other columns of ``right``, in their order; NULL
+    where nothing is early enough.  Of rows at one time the greatest struct counts.  NULL
+    keys match each other; rows of ``left`` without a time get NULL.
+
+    There is no range join: both tables are put in one order by key and time, and each row
+    takes the last state before it.  Histories are cut into slices of time, so a key with
+    very many rows is spread over tasks.  What held at the start of a slice comes from the
+    last states of the earlier ones, of which there is one for each key and slice.
+    """
+    others = [c for c in right.columns if c not in (*keys, time)]
+    cut = F.floor(F.unix_micros(time) / F.lit(slice_micros)).alias("_slice")
+    states = right.filter(F.col(time).isNotNull()).select(*keys, time, cut, F.struct(time, *others).alias("_state"))
+    rows = left.select(*keys, time, cut, F.struct(*left.columns).alias("_row"))
+    part = [*keys, "_slice"]
+    # States come before the rows of the same moment.
+    inside = Window.partitionBy(*part).orderBy(time, F.col("_row").isNotNull(), "_state").rowsBetween(Window.unboundedPreceding, 0)
+    both = states.withColumn("_row", F.lit(None).cast(rows.schema["_row"].dataType)).unionByName(rows, allowMissingColumns=True)
+    found = both.withColumn("_own", F.last("_state", ignorenulls=True).over(inside)).filter(F.col("_row").isNotNull())
+
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    ends = states.groupBy(*part).agg(F.max("_state").alias("_end"))
+    slices = ends.unionByName(rows.select(*part).distinct(), allowMissingColumns=True).groupBy(*part).agg(F.max("_end").alias("_end"))
+    carried = slices.withColumn("_before", F.last("_end", ignorenulls=True).over(earlier)).select(*[F.col(c).alias(f"_{c}_of") for c in part], "_before")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}_of")) for c in part]
+    known = F.when(F.col(f"_row.{time}").isNotNull(), F.coalesce("_own", "_before"))
+    return found.join(carried, same, "left").select("_row.*", known.alias(name))

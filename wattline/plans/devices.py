@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from wattline.functions.energy import cpu_power_watts, network_joules
 from wattline.functions.times import iso_z, utc_date
+from wattline.operators.availability import daily_availability, slot_maps
 from wattline.operators.clean import nan_to_null
+from wattline.operators.joins import asof_join, bounded_broadcast
 from wattline.operators.readings import (WIFI_METRICS, build_payload, build_topic, classify_readings,
                                          enrich_with_nodes, latest_per_series, parse_readings,
                                          tick_groups as group_ticks, wide_wifi)
@@ -110,6 +112,39 @@ def regional_network_energy(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_readings"), F.sum(joules).alias("joules"))
 
 
+def regional_renewable_energy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily device energy per country and region, and how much of it was renewable.
+
+    A reading's renewable share is the latest one that its node reported by then, else the
+    share of the node table, limited to 0..1.
+    """
+    out = f"{work_dir(spark, 'renewable_energy')}/readings"
+    columns = ["node_id", "metric", "ts_utc", "value", "interval_ms", "country", "region", "renewable_share"]
+    clean_readings(spark, base_dir, ["power", "throughput_observed", "renewable_share"]).select(*columns).write.parquet(out)
+    clean = spark.read.parquet(out)
+    shares = clean.filter(F.col("metric") == "renewable_share").select("node_id", "ts_utc", F.col("value").alias("share"))
+    used = asof_join(clean.filter(F.col("metric") != "renewable_share"), shares, ["node_id"], "ts_utc", "grid")
+    share = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.coalesce("grid.share", "renewable_share")))
+    cpu = F.when(F.col("metric") == "power", F.col("value") * F.col("interval_ms") / F.lit(3_600_000.0))
+    network = F.when(F.col("metric") == "throughput_observed", network_joules("value", interval_ms="interval_ms") / F.lit(3600.0))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    sums = used.groupBy("country", "region", utc_date("ts_utc").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_readings"), total(cpu).alias("cpu_Wh"), total(network).alias("network_Wh"),
+        total(F.coalesce(cpu, network) * share).alias("renewable_Wh"))
+    energy = F.col("cpu_Wh") + F.col("network_Wh")
+    return sums.withColumn("renewable_share", F.when(energy > 0, F.col("renewable_Wh") / energy))
+
+
+def device_availability_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each day every registered device reported, its longest silence and last reading."""
+    nodes = load_nodes(spark, base_dir)
+    readings = parse_readings(spark.read.parquet(table_path(base_dir, "metric_readings"))).filter(F.col("ts_utc").isNotNull())
+    known = readings.join(bounded_broadcast(nodes.select("node_id").distinct()), "node_id", "left_semi")
+    out = f"{work_dir(spark, 'availability')}/slots"
+    slot_maps(known, ["node_id"], "ts_utc").write.parquet(out)
+    return daily_availability(spark.read.parquet(out), nodes)
+
+
 def reading_topics_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Broker topic and compact JSON payload of every IoT reading, as a replay sends them."""
     iot = load_readings(spark, base_dir).filter(F.col("source_type") == "IoT")

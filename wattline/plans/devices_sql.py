@@ -103,6 +103,50 @@ WHERE reason IS NULL AND metric = 'throughput_observed'
 GROUP BY ALL
 """
 
+REGIONAL_RENEWABLE_ENERGY_SQL = f"""
+WITH clean AS MATERIALIZED (
+  SELECT node_id, metric, ts_utc, value, interval_ms, country, region, renewable_share
+  FROM ({CLASSIFIED_READINGS_SQL}) c
+  WHERE reason IS NULL AND metric IN ('power', 'throughput_observed', 'renewable_share')
+), used AS (
+  SELECT c.*, greatest(0.0, least(1.0, coalesce(
+           (SELECT arg_max(s.value, s.ts_utc) FROM clean s
+            WHERE s.metric = 'renewable_share' AND s.node_id = c.node_id AND s.ts_utc <= c.ts_utc),
+           c.renewable_share))) AS share,
+         CASE WHEN metric = 'power' THEN value * interval_ms / 3600000.0::DOUBLE END AS cpu,
+         CASE WHEN metric <> 'power' THEN 2.2e-7::DOUBLE * 0.95::DOUBLE * value * 1e6::DOUBLE / 8.0::DOUBLE
+                * interval_ms / 1000.0::DOUBLE / 3600.0::DOUBLE END AS network
+  FROM clean c WHERE metric <> 'renewable_share'
+), days AS (
+  SELECT country, region, CAST(timezone('UTC', ts_utc) AS DATE) AS date, count(*) AS n_readings,
+         coalesce(sum(cpu), 0) AS "cpu_Wh", coalesce(sum(network), 0) AS "network_Wh",
+         coalesce(sum(coalesce(cpu, network) * share), 0) AS "renewable_Wh"
+  FROM used GROUP BY ALL
+)
+SELECT *, CASE WHEN "cpu_Wh" + "network_Wh" > 0 THEN "renewable_Wh" / ("cpu_Wh" + "network_Wh") END AS renewable_share
+FROM days
+"""
+
+DEVICE_AVAILABILITY_DAILY_SQL = f"""
+WITH seen AS (
+  SELECT node_id, ts_utc, CAST(timezone('UTC', ts_utc) AS DATE) AS date,
+         CAST(floor((epoch_ms(ts_utc) % 86400000 + 86400000) % 86400000 / 180000) AS INT) AS slot
+  FROM ({READINGS_SQL}) r WHERE ts_utc IS NOT NULL AND node_id IN (SELECT node_id FROM nodes)
+), days AS (
+  SELECT n.node_id, d.date FROM (SELECT DISTINCT node_id FROM nodes) n, (SELECT DISTINCT date FROM seen) d
+), slots AS (
+  SELECT DISTINCT node_id, date, slot FROM seen
+  UNION ALL SELECT node_id, date, -1 FROM days UNION ALL SELECT node_id, date, 480 FROM days
+), gaps AS (
+  SELECT node_id, date, slot, slot - lag(slot) OVER (PARTITION BY node_id, date ORDER BY slot) - 1 AS gap FROM slots
+)
+SELECT g.node_id, g.date, CAST(count(*) - 2 AS INT) AS slots_seen, (count(*) - 2) / 480 AS availability,
+       CAST(3 * max(gap) AS INT) AS longest_silence_min, any_value(l.last) AS last_seen_ts
+FROM gaps g
+LEFT JOIN (SELECT node_id, date, max(ts_utc) AS last FROM seen GROUP BY ALL) l ON l.node_id = g.node_id AND l.date = g.date
+GROUP BY g.node_id, g.date
+"""
+
 TICK_GROUPS_SQL = """
 SELECT ts, count(*) AS n_records,
        list({'node_id': node_id, 'metric': metric, 'value': value}

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 from wattline.models import arima as arima_kernel
 from wattline.models import lstm as lstm_kernel
 from wattline.models import registry, trees
-from wattline.models.series import (arima_steps, fit_arima, fit_lstm, long_series, lstm_scores,
-                                    score_windows)
+from wattline.models.series import (ARIMA_ORDERS, arima_steps, fit_arima, fit_lstm, long_series, lstm_scores,
+                                    next_values, score_windows)
 from wattline.operators.evaluation import (eligible_series as eligibility, error_aggregates,
                                            forecast_errors, metrics_summary, select_champion,
                                            split_counts)
@@ -59,11 +60,25 @@ def stored_split_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return registry.cached_table(spark, "split_series", fp, lambda: split_series(spark, base_dir))
 
 
-def arima_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored ARIMA(1,0,1) parameters, end state and test forecasts per link and target."""
-    fp = _inputs(spark, base_dir, ("link_events",), {"family": "arima", "order": [1, 0, 1]})
-    return registry.cached_table(spark, "arima", fp, lambda: fit_arima(
-        long_series(stored_split_series(spark, base_dir))))
+def arima_path(spark: SparkSession, base_dir: str, orders=()) -> str:
+    """Where the ARIMA models per link and target are stored: parameters, end state and test forecasts."""
+    fp = _inputs(spark, base_dir, ("link_events",), {"family": "arima", "order": [1, 0, 1], "orders": orders})
+    return registry.stored_path(spark, "arima", fp, lambda path: fit_arima(
+        long_series(stored_split_series(spark, base_dir)), orders=orders).write.parquet(path))
+
+
+def arima_models(spark: SparkSession, base_dir: str, orders=()) -> DataFrame:
+    """Stored ARIMA models, of order (1,0,1) or of the best of ``orders`` for each series."""
+    return spark.read.parquet(arima_path(spark, base_dir, orders))
+
+
+def arima_order_selection(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ARIMA order that forecasts each link's validation windows best, and its test errors."""
+    keys = [*LINK_KEYS, "target"]
+    models = arima_models(spark, base_dir, ARIMA_ORDERS)
+    errs = forecast_errors(arima_steps(models), keys, "actual", "forecast")
+    return models.select(*keys, "p", "d", "q", "n_val", "val_rmse", "status", "n_fit", "n_test") \
+        .join(errs.drop("n_test"), keys, "left")
 
 
 def fit_arima_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,8 +98,8 @@ def _lstm_eligible(split: DataFrame) -> DataFrame:
     return eligibility(split_counts(split).drop("n_rows"), SEQ_LEN).filter("lstm_ok")
 
 
-def lstm_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored LSTM weights, scaling and test predictions per eligible link and target."""
+def lstm_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the LSTM weights, scaling and test predictions per eligible link and target are stored."""
     fp = _inputs(spark, base_dir, ("link_events",), {"family": "lstm", **LSTM_PARAMS})
 
     def build():
@@ -92,7 +107,12 @@ def lstm_models(spark: SparkSession, base_dir: str) -> DataFrame:
         samples = sequence_samples(split, TARGETS, SEQ_LEN)
         p = {k: v for k, v in LSTM_PARAMS.items()}
         return fit_lstm(samples, _lstm_eligible(split), **p)
-    return registry.cached_table(spark, "lstm", fp, build)
+    return registry.stored_path(spark, "lstm", fp, lambda path: build().write.parquet(path))
+
+
+def lstm_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored LSTM models per eligible link and target."""
+    return spark.read.parquet(lstm_path(spark, base_dir))
 
 
 def fit_lstm_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,8 +140,8 @@ def _trees_ok(features: DataFrame) -> bool:
     return bool(row["t"] >= 10 and row["s"] >= 1)
 
 
-def tree_model(spark: SparkSession, base_dir: str, target: str, tuned: bool = True):
-    """Stored boosted-tree model and feature spec for ``target`` (tuned or baseline)."""
+def tree_path(spark: SparkSession, base_dir: str, target: str, tuned: bool = True) -> str:
+    """Where the boosted-tree model and feature spec for ``target`` are stored (tuned or baseline)."""
     params = trees.TUNED_PARAMS if tuned else None
     family = "trees" if tuned else "baseline_trees"
     fp = _inputs(spark, base_dir, ("link_events", "site_kpis"),
@@ -131,7 +151,12 @@ def tree_model(spark: SparkSession, base_dir: str, target: str, tuned: bool = Tr
     def write(path):
         model, spec, _ = trees.fit_trees(features, target, params, impute_means=not tuned)
         trees.save(model, spec, path, spark)
-    return registry.cached_artifact(spark, family, fp, write, lambda path: trees.load(spark, path))
+    return registry.stored_path(spark, family, fp, write)
+
+
+def tree_model(spark: SparkSession, base_dir: str, target: str, tuned: bool = True):
+    """Stored boosted-tree model and feature spec for ``target`` (tuned or baseline)."""
+    return trees.load(spark, tree_path(spark, base_dir, target, tuned))
 
 
 def tree_models(spark: SparkSession, base_dir: str, tuned: bool = True) -> dict:
@@ -235,8 +260,40 @@ def champion_record(spark: SparkSession, base_dir: str, summary: DataFrame | Non
     """
     fp = _inputs(spark, base_dir, ("link_events", "site_kpis"),
                  {"record": "champion", "families": list(SERVED_FAMILIES)})
-    return registry.cached_table(spark, "champion", fp, lambda: select_champion(
-        error_summary(spark, base_dir) if summary is None else summary, SERVED_FAMILIES))
+    return registry.cached_table(spark, "champion", fp, lambda: with_model_paths(spark, base_dir, select_champion(
+        error_summary(spark, base_dir) if summary is None else summary, SERVED_FAMILIES)))
+
+
+def with_model_paths(spark: SparkSession, base_dir: str, champions: DataFrame) -> DataFrame:
+    """Champion rows, one per target, with the folder of the stored model in ``model_path``."""
+    path = {"arima": lambda t: arima_path(spark, base_dir), "lstm": lambda t: lstm_path(spark, base_dir),
+            "xgboost": lambda t: tree_path(spark, base_dir, t)}
+    found = [(r.target, path[r.model_type](r.target)) for r in champions.select("target", "model_type").collect()]
+    return champions.join(F.broadcast(spark.createDataFrame(found, "target string, model_path string")), "target")
+
+
+def series_champions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The champion record of the forecasters that need nothing but a link's own past."""
+    fp = _inputs(spark, base_dir, ("link_events",), {"record": "series champion"})
+    reports = {"arima": lambda: fit_arima_links(spark, base_dir).filter(F.col("status") == "ok"),
+               "lstm": lambda: fit_lstm_links(spark, base_dir)}
+    return registry.cached_table(spark, "series_champion", fp, lambda: with_model_paths(spark, base_dir, select_champion(
+        metrics_summary({family: report().select("target", *LINK_KEYS, *ERRORS) for family, report in reports.items()}))))
+
+
+def next_window_forecasts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every link's next window of energy and duration, forecast by the target's champion model."""
+    series = long_series(stored_split_series(spark, base_dir))
+    record = {r.target: r for r in series_champions(spark, base_dir).collect()}
+    frames = []
+    for target in TARGETS:
+        family = record[target].model_type if target in record else None
+        models = spark.read.parquet(record[target].model_path if family else arima_path(spark, base_dir))
+        models = models.filter(F.col("target") == target) if family else models.limit(0)
+        found = next_values(series.filter(F.col("target") == target), models, family or "arima", SEQ_LEN)
+        frames.append(found.select(*LINK_KEYS, "target", F.lit(family).cast("string").alias("model_type"), "n_rows", "last_window_start_ts",
+                                   "forecast", "status"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def train_and_evaluate(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -322,8 +379,8 @@ def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     arima = arima_models(spark, base_dir).filter(F.col("status") == "ok").select(
         F.lit("arima").alias("family"), "target", *LINK_KEYS,
-        F.array("mu", "phi", "theta", "sigma2", "last_y", "last_e").alias("params"),
-        F.to_json(F.struct(F.size("forecast").alias("horizon"))).alias("meta"),
+        F.concat(F.array("mu", "sigma2"), "phi", "theta", "last_y", "last_e").alias("params"),
+        F.to_json(F.struct("p", "d", "q", F.size("forecast").alias("horizon"))).alias("meta"),
         F.col("forecast").alias("expected"))
     lstm_rows = lstm_models(spark, base_dir).filter(F.col("weights").isNotNull()).select(
         F.lit("lstm").alias("family"), "target", *LINK_KEYS, F.col("weights").alias("params"),
@@ -347,8 +404,10 @@ def model_registry_table(spark: SparkSession, base_dir: str) -> DataFrame:
                 p = np.asarray(r.params, dtype=float)
                 meta = json.loads(r.meta)
                 if r.family == "arima":
-                    model = dict(zip(["mu", "phi", "theta", "sigma2", "last_y", "last_e"], p))
-                    pred = arima_kernel.forecast_arma11(model, int(meta["horizon"]))
+                    order = meta["p"], meta["d"], meta["q"]
+                    phi, theta, last_y, last_e = np.split(p[2:], np.cumsum([order[0], order[2], order[0] + order[1]]))
+                    model = {"order": order, "mu": p[0], "phi": phi, "theta": theta, "last_y": last_y, "last_e": last_e}
+                    pred = arima_kernel.forecast(model, int(meta["horizon"]))
                 else:
                     x = np.array([i["history"] for i in (r.inputs if r.inputs is not None else [])], dtype=float)
                     x = x.reshape(len(x), int(meta["seq_len"]))

@@ -1,6 +1,7 @@
 """Streams equal their batch jobs and survive a stop and restart from the checkpoint."""
 
 import datetime as dt
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -40,7 +41,8 @@ def _windows_with_late_rows(spark, path):
 def test_gold_stream_restart_equals_uninterrupted_run(spark, small, tmp_path):
     rest, table = _split_table(spark, f"{small}/link_events.parquet", tmp_path / "in", "link_events")
     ck, sink = str(tmp_path / "ck"), str(tmp_path / "gold")
-    reader = lambda: spark.readStream.schema(schemas.LINK_EVENT).option("maxFilesPerTrigger", 1).parquet(table)
+    own = jobs.with_state_store(spark)
+    reader = lambda: with_row_address(own.readStream.schema(schemas.LINK_EVENT).option("maxFilesPerTrigger", 1).parquet(table))
     jobs.run_gold_stream(spark, reader(), sink, ck).awaitTermination()
     rest.write.mode("append").parquet(table)
     jobs.run_gold_stream(spark, reader(), sink, ck).awaitTermination()
@@ -67,8 +69,9 @@ def test_gold_stream_equals_batch_on_closed_windows(spark, tmp_path):
     table = str(tmp_path / "link_events.parquet")
     df.coalesce(1).write.parquet(table)
     sink = str(tmp_path / "gold")
-    jobs.run_gold_stream(spark, spark.readStream.schema(schemas.LINK_EVENT).parquet(table), sink,
-                         str(tmp_path / "ck")).awaitTermination()
+    own = jobs.with_state_store(spark)
+    events = with_row_address(own.readStream.schema(schemas.LINK_EVENT).parquet(table))
+    jobs.run_gold_stream(own, events, sink, str(tmp_path / "ck")).awaitTermination()
     got = spark.read.parquet(sink).toPandas()
     batch = add_efficiency_ratios(link_windows(clean_events(df))).toPandas()
     horizon = base + dt.timedelta(seconds=90 * 199) - dt.timedelta(minutes=10)
@@ -77,6 +80,35 @@ def test_gold_stream_equals_batch_on_closed_windows(spark, tmp_path):
     assert_same_rows(got, closed, GOLD_KEYS, columns=jobs.GOLD_STREAM_COLUMNS)
 
 
+def test_first_row_in_table_order_survives(spark, tmp_path):
+    # Made-up transfers: 200 ids in a small first file, again in a large second one, and once more after a restart.
+    base, table = dt.datetime(2026, 2, 2), tmp_path / "link_events"
+    table.mkdir()
+
+    def add_file(number, ids, megabytes, start=base):
+        row = lambda i: (f"exec_{i}", "n1", "n2", start.strftime("%Y-%m-%dT%H:%M:%SZ"), None, 10.0, megabytes, 5.0, 2.0, 3.0, 1.0,
+                         (0.5, 0.25, 0.75, megabytes))
+        spark.createDataFrame([row(i) for i in ids], schemas.LINK_EVENT).coalesce(1).write.parquet(str(tmp_path / f"file{number}"))
+        source = next((tmp_path / f"file{number}").glob("part-*.parquet"))
+        shutil.copy(source, table / f"part-{number}.parquet")
+
+    own = jobs.with_state_store(spark)
+    sink = str(tmp_path / "gold")
+
+    def run():
+        events = with_row_address(own.readStream.schema(schemas.LINK_EVENT).parquet(str(table)))
+        jobs.run_gold_stream(own, events, sink, str(tmp_path / "ck")).awaitTermination()
+
+    add_file(0, range(200), 10.0)
+    add_file(1, [*range(5000, 9000), *range(200)], 50.0)
+    run()
+    add_file(2, range(200), 100.0, base + dt.timedelta(minutes=30))
+    add_file(3, [9999], 10.0, base + dt.timedelta(hours=2))
+    run()
+    found = {r.window_start_ts: (r.n_events, r.sum_data_amount_mb) for r in spark.read.parquet(sink).collect()}
+    assert found == {base: (4200, 200 * 10.0 + 4000 * 50.0)}
+
+
 def test_bridge_stream_equals_batch(spark, small):
     got = jobs.bridge_stream(spark, small).toPandas()
     want = bridge.message_envelopes(spark, small).toPandas()

@@ -55,7 +55,10 @@ def csv_ingest_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def csv_dropped_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every data line the tidy step drops, with the reason."""
-    parsed = parse_lines(load_lines(spark, base_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_lines(load_lines(spark, base_dir))
+    out = work_dir(spark, "parsed_csv")
+    parsed.write.parquet(out)
+    parsed = spark.read.schema(parsed.schema).parquet(out)
     return dropped_lines(parsed, tidy_lines(parsed))
 
 

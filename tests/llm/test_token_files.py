@@ -27,6 +27,11 @@ def test_segments_round_trip():
     assert len(tf.compressed(cases[4])[0]) < len(cases[4])  # a repeating text takes under a byte an id
 
 
+def test_larger_ids_are_refused_before_writing():
+    with pytest.raises(ValueError, match="too large"):
+        tf.compressed(np.array([3, 65536]))
+
+
 def test_files_hold_every_document_in_order(spark, texts, tokenizer_json, tmp_path):
     odd = ["", None, "It's  a TEST\x85here\x1c. é é ΑΣ ΑΣ.", "a<|endoftext|>b", "x" * 3000, "漢字 🙂 12345", "word " * 9000]
     docs = texts([(i * 5 % 7, t) for i, t in enumerate(odd)] + [(None, "no id")]).repartition(4)

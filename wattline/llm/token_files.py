@@ -91,7 +91,12 @@ def to_shift(low, size):
 
 
 def compressed(ids: np.ndarray) -> tuple[bytes, list[int]]:
-    """All blocks of a segment, one after the other, and the number of bytes of each."""
+    """All blocks of a segment, one after the other, and the number of bytes of each.
+
+    Ids have 16 bits; a larger one is refused.
+    """
+    if len(ids) and ids.max() >= 1 << 16:
+        raise ValueError(f"token id {ids.max()} is too large for a token file")
     n = -(-len(ids) // BLOCK_IDS)
     table = np.zeros(n * BLOCK_IDS, dtype=np.int64)
     table[:len(ids)] = ids

@@ -36,7 +36,8 @@ class FirstRows(StatefulProcessor):
             known = part if first is None else pd.concat([first, part])
             first = known.sort_values(self.address, kind="stable").drop_duplicates(self.key)
         if first is not None:
-            new = [not self.seen.containsKey((value,)) for value in first[self.key]]
+            any_seen = self.seen.exists()
+            new = [not (any_seen and self.seen.containsKey((value,))) for value in first[self.key]]
             first = first[new]
             for value in first[self.key]:
                 self.seen.updateValue((value,), (True,))

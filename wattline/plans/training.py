@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -186,7 +186,7 @@ def _tree_report(spark: SparkSession, base_dir: str, tuned: bool) -> DataFrame:
         scored = trees.score(model, spec, test, target)
         errs = scored.agg(*error_aggregates("actual", "prediction"))
         frames.append(errs.select(F.lit(target).alias("target"), F.lit(n_train).cast("long").alias("n_train"),
-                                  "n_test", F.array(*[F.lit(n) for n in spec.names]).alias("feature_names"),
+                                  "n_test", spec.names_column().alias("feature_names"),
                                   "mae", "rmse", "smape"))
     out = frames[0]
     for f in frames[1:]:
@@ -208,8 +208,8 @@ def tree_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Feature-table rows as dense vectors with one-hot nodes, labelled with the energy target."""
     features = stored_feature_table(spark, base_dir)
     spec = trees.feature_spec(features, SERVED_TARGET)
-    return features.select(*LINK_KEYS, "date", "window_start_ts", "split",
-                           F.col(SERVED_TARGET).alias("label"), trees.feature_array(spec).alias("features"))
+    return trees.with_vector(features, spec).select(*LINK_KEYS, "date", "window_start_ts", "split",
+                                                    F.col(SERVED_TARGET).alias("label"), vector_to_array("features").alias("features"))
 
 
 def score_tabular(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -342,7 +342,7 @@ def score_requests(requests: DataFrame, served: ServedModel) -> DataFrame:
         model, spec = served.trees
         reqs = requests.withColumnRenamed("features", "request_features")
         filled = F.coalesce(F.col("request_features"), F.create_map().cast("map<string,double>"))
-        aligned = F.transform(F.array(*[F.lit(n) for n in spec.names]),
+        aligned = F.transform(spec.names_column(),
                               lambda n: F.coalesce(F.try_element_at(filled, n), F.lit(0.0)))
         scored = model.transform(reqs.withColumn("features", array_to_vector(aligned)))
         error = F.when(F.col("request_features").isNull(), F.lit("missing features"))

@@ -13,6 +13,7 @@ from wattline.plans import bridge, devices
 from wattline.operators.readings import latest_per_series
 from wattline.sources.tables import with_position, with_row_address
 from wattline.streaming import jobs
+from wattline.streaming.keyed_log import KeyedLog
 
 GOLD_KEYS = ["src_node", "dst_node", "date", "window_start_ts"]
 
@@ -170,5 +171,34 @@ def test_reading_streams_equal_batch_over_many_files_across_restart(spark, small
     whole = spark.read.parquet(table)
     got = jobs.read_enriched(spark, f"{tmp_path}/rows", whole, nodes).toPandas()
     assert_same_rows(got, devices.enrich_readings(with_position(whole), nodes).toPandas(), ["pos"])
-    latest = spark.read.parquet(jobs._latest_snapshot(spark, f"{tmp_path}/latest/snapshots", 1 << 62)).toPandas()
+    latest = jobs.latest_readings_log(spark, f"{tmp_path}/latest").read().toPandas()
     assert_same_rows(latest, latest_per_series(with_position(whole)).toPandas(), ["node_id", "metric"])
+
+
+def test_log_of_changes_holds_the_newest_rows_after_merges_and_replays(spark, tmp_path):
+    schema = "device_id string, changed_at long, attributes string"
+    new_log = lambda: KeyedLog(spark, str(tmp_path / "log"), ["device_id"], schema, "attributes IS NULL", merge_every=2)
+    log, want = new_log(), {}
+    assert log.read().count() == 0
+    batches = [[("a", 1, "x"), ("b", 1, "x"), (None, 1, "x")], [("a", 2, None)], [], [("c", 3, "z"), (None, 3, "y")],
+               [("a", 4, "back")], [("b", 5, None)], [("d", 6, "w")]]
+    for number, rows in enumerate(batches):
+        want = {k: v for k, v in (want | {r[0]: r for r in rows}).items() if v[2] is not None}
+        log.append(spark.createDataFrame(rows, schema), number)
+        assert {r.device_id: tuple(r) for r in log.read().collect()} == want
+        if number in (3, 5):  # a restart that runs the last batch again
+            log = new_log()
+            log.append(spark.createDataFrame(rows, schema), number)
+            assert {r.device_id: tuple(r) for r in log.read().collect()} == want
+
+
+def test_log_of_changes_writes_only_changes_and_drops_merged_ones(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), ["k"], "k long, v long", merge_every=3)
+    log.append(spark.range(1000).selectExpr("id AS k", "id AS v"), 0)
+    for number in range(1, 9):
+        log.append(spark.createDataFrame([(number, -1)], "k long, v long"), number)
+    assert spark.read.parquet(str(tmp_path / "changes" / f"{7:020d}")).count() == 1
+    assert sorted(int(p.name) for p in (tmp_path / "changes").iterdir()) == [6, 7, 8]
+    assert sorted(int(p.name) for p in (tmp_path / "merged").iterdir()) == [5, 8]
+    got = {r.k: r.v for r in log.read().collect()}
+    assert len(got) == 1000 and sum(v == -1 for v in got.values()) == 8

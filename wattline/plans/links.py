@@ -18,8 +18,8 @@ from wattline.operators.clean import (clean_events, complete_keys, dedup_events,
                                       prepare_events, reject_reasons)
 from wattline.operators.gold import build_gold, link_windows, ratio, window_percentiles
 from wattline.schemas import CLEAN_EVENT_COLUMNS, GOLD_COLUMNS, LINK_KEYS
-from wattline.session import work_dir
-from wattline.sources.sinks import write_partitioned
+from wattline.session import DELTA_CONF, work_dir
+from wattline.sources.sinks import drop_folder, write_partitioned
 from wattline.sources.tables import load_link_events, read_link_events
 
 PER_LINK_KEYS = ("exec_unit_id", "src_node", "dst_node")
@@ -37,12 +37,6 @@ def read_back(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parqu
     return reader.load(path).select(*like.columns)
 
 
-def drop_folder(spark: SparkSession, path: str) -> None:
-    """Delete a partition folder of a table that this run has written."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-
-
 def read_gold(spark: SparkSession, path: str, like: DataFrame, fmt: str = "parquet") -> DataFrame:
     """Read a gold table back in gold column order."""
     return read_back(spark, path, like, fmt).select(*GOLD_COLUMNS)
@@ -94,9 +88,11 @@ def gold_hourly_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def delta_available(spark: SparkSession) -> bool:
-    """Whether the Delta Lake data source is on the classpath."""
+    """Whether the session has Delta Lake's settings (``DELTA_CONF``) and its classes."""
+    if any(value not in (spark.conf.get(key, None) or "").split(",") for key, value in DELTA_CONF.items()):
+        return False
     try:
-        spark._jvm.java.lang.Class.forName("io.delta.sql.DeltaSparkSessionExtension")
+        spark._jvm.java.lang.Class.forName(DELTA_CONF["spark.sql.extensions"])
         return True
     except Exception:
         return False
@@ -111,7 +107,7 @@ def write_gold(events: DataFrame, output: str, fmt: str = "parquet", window: str
     """
     spark = events.sparkSession
     if fmt == "delta" and not delta_available(spark):
-        raise RuntimeError("format 'delta' needs the Delta Lake connector on the classpath")
+        raise RuntimeError("format 'delta' needs the Delta Lake connector on the classpath, and a session with DELTA_CONF")
     gold = build_gold(clean_events(events), window)
     options = {"overwriteSchema": "true"} if fmt == "delta" and mode == "overwrite" else {}
     write_partitioned(gold, output, mode=mode, partition_cols=partition_cols, fmt=fmt, options=options)
@@ -142,12 +138,12 @@ def gold_job_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def gold_link_windows_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute gold windows replacing the contents of a Delta table partitioned by date.
 
-    A session without the Delta connector gets a warning and a Parquet table, which is
+    A session without the Delta connector or its settings gets a warning and a Parquet table, which is
     replaced as a whole too.
     """
     fmt = "delta" if delta_available(spark) else "parquet"
     if fmt != "delta":
-        warnings.warn("no Delta Lake connector on the classpath: the gold table is written as Parquet")
+        warnings.warn("no Delta Lake connector in this session: the gold table is written as Parquet")
     return write_gold(load_link_events(spark, base_dir), work_dir(spark, "gold_5m_delta"), fmt, mode="overwrite")
 
 

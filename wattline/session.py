@@ -19,6 +19,13 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# What a session needs to write Delta tables, beside the connector's packages:
+# build_session(conf=DELTA_CONF).
+DELTA_CONF = {
+    "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
+    "spark.sql.catalog.spark_catalog": "org.apache.spark.sql.delta.catalog.DeltaCatalog",
+}
+
 
 def build_session(app_name: str = "wattline", master: str | None = None,
                   shuffle_partitions: int | None = None,

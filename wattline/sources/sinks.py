@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,3 +70,9 @@ def publish_records(messages: DataFrame, target: str, fmt: str = "kafka",
          .option("topic", target).save())
     else:
         messages.write.mode("append").format(fmt).options(**(options or {})).save(target)
+
+
+def drop_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run has written."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

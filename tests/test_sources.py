@@ -7,7 +7,9 @@ import pytest
 
 from tests.conftest import assert_same_rows
 from wattline.operators.clean import clean_events
+from wattline.operators.joins import bounded_broadcast, stored_bytes
 from wattline.sources import sinks, tables
+from wattline.sources.tables import read_csv_lines
 
 
 def test_link_events_json_round_trip(spark, small, tmp_path):
@@ -69,3 +71,35 @@ def test_writers_refuse_an_existing_path_by_default(spark, tmp_path):
     with pytest.raises(Exception):
         sinks.write_partitioned(df, path)
     assert spark.read.parquet(path).count() == 1
+
+
+def test_lines_of_a_file_read_by_several_tasks_keep_their_numbers(spark, tmp_path):
+    files = {"long": [f"row {i}," + "x" * (i % 37) if i % 11 else "" for i in range(3000)], "short": ["a", "", "b"], "one": [""]}
+    for name, lines in files.items():
+        (tmp_path / f"{name}.csv").write_bytes("".join(f"{line}{chr(13) * (i % 2)}\n" for i, line in enumerate(lines)).encode())
+    (tmp_path / "open end.csv").write_bytes(b"a\nb")
+    (tmp_path / "empty.csv").write_bytes(b"")
+    old = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    for key in old:
+        spark.conf.set(key, "5000")
+    try:
+        found = read_csv_lines(spark, str(tmp_path))
+        rows = found.orderBy("source_file", "line_no").collect()
+        assert len(spark.read.option("lineSep", "\n").text(str(tmp_path / "long.csv")).select("_metadata.file_block_start").distinct().collect()) > 5
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    got = {}
+    for r in rows:
+        got.setdefault(r.source_file.rsplit("/", 1)[1], []).append((r.line_no, r.line))
+    want = {f"{name}.csv": list(enumerate(lines, 1)) for name, lines in files.items()}
+    assert got == want | {"open%20end.csv": [(1, "a"), (2, "b")]}
+
+
+def test_broadcasts_are_bounded_in_bytes(spark):
+    few_but_large = spark.createDataFrame([(i, "x" * 5000) for i in range(20)], "k long, text string")
+    fact = spark.range(10).withColumnRenamed("id", "k")
+    hinted = lambda limit: "strategy=broadcast" in fact.join(
+        bounded_broadcast(few_but_large, limit), "k")._jdf.queryExecution().logical().toString()
+    assert stored_bytes(few_but_large) >= 100_000 and stored_bytes(few_but_large.limit(0)) == 0
+    assert hinted(200_000) and not hinted(50_000)

@@ -7,20 +7,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows a dimension may have and still be shipped to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+# Size up to which a dimension is shipped to every task, in bytes.
+BROADCAST_MAX_BYTES = 256 << 20
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else ``dim`` unchanged.
+def stored_bytes(df: DataFrame) -> int:
+    """A rough upper bound of the size of ``df`` in memory: its JSON text and 16 bytes a value."""
+    text = F.octet_length(F.to_json(F.struct(*df.columns)))
+    return df.agg(F.sum(text + F.lit(16 * len(df.columns))).alias("size")).first()["size"] or 0
+
+
+def bounded_broadcast(dim: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``broadcast(dim)`` when it takes at most ``max_bytes``, else ``dim`` unchanged.
 
     Past the bound the join is left to the planner (sort-merge, or a broadcast AQE
     chooses from measured sizes), so a dimension that grows never overloads executors.
-    Counting a dimension is cheap next to the fact table it joins.
+    Measuring a dimension is cheap next to the fact table it joins.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    return F.broadcast(dim) if stored_bytes(dim) <= max_bytes else dim
 
 
 #: Part of a history that is worked through in one piece, in microseconds: a day.

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wattline import schemas
-from wattline.session import table_path
+from wattline.operators.joins import bounded_broadcast
+from wattline.session import table_path, work_dir
 
 # Files whose row offsets may be shipped to every task: a path and a number each, some 20 MB.
 BROADCAST_MAX_FILES = 100_000
@@ -105,14 +106,20 @@ def load_link_events(spark: SparkSession, base_dir: str, position: str | None =
 def read_csv_lines(spark: SparkSession, root: str, pattern: str = "*.csv") -> DataFrame:
     """Every CSV file under ``root`` as (source_file, line_no, line), 1-based line numbers.
 
-    Files are read whole and split into lines inside their task, so a file's lines keep
-    their order without any global numbering; a file must fit in one task's memory.
+    A large file is read by several tasks, each from a block of it.  Rows of a block come in
+    order, so a line's number is its place in the block plus the lines of the blocks before.
+    Those are counted in a pass of their own and stored, one row for each block.  Lines end
+    with a line feed, with or without a carriage return; an empty file has none.
     The resulting frame feeds the same tidy step as a stored line table.
     """
-    files = (spark.read.option("recursiveFileLookup", True)
-             .option("pathGlobFilter", pattern).text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("source_file"), F.col("value")))
-    # A final newline ends the last line; it does not start another one.
-    body = F.regexp_replace(F.col("value"), "\r?\n$", "")
-    lines = files.select("source_file", F.posexplode(F.split(body, "\r?\n")).alias("i", "line"))
-    return lines.select("source_file", (F.col("i") + 1).cast("long").alias("line_no"), "line")
+    block = ["source_file", "_block"]
+    lines = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", pattern).option("lineSep", "\n").text(root)
+             .select(F.col("_metadata.file_path").alias("source_file"), F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_row"), F.regexp_replace("value", r"\r\z", "").alias("line")))
+    before = Window.partitionBy("source_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*block).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_lines")).select(
+        *block, (F.coalesce(F.sum("_lines").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    path = f"{work_dir(spark, 'csv_blocks')}/blocks"
+    blocks.write.parquet(path)
+    return lines.join(bounded_broadcast(spark.read.parquet(path)), block).select(
+        "source_file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line")

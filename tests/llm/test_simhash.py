@@ -51,6 +51,21 @@ def test_links_connect_what_all_pairs_connect(spark, max_bits, bucket_limit):
         assert {root_of.get(c, c) for c in members} == {min(members)}
 
 
+@pytest.mark.parametrize("max_bits", [0, 1, 2, 3])
+def test_finer_buckets_keep_close_codes_together(max_bits):
+    rng = np.random.default_rng(max_bits)
+    masks = set(simhash.block_masks(max_bits))
+    while masks:
+        mask = masks.pop()
+        finer = simhash.finer_masks(mask, max_bits)
+        free = [b for b in range(64) if not mask >> b & 1]
+        assert bool(finer) == (len(free) > simhash.LAST_BITS) and all(f & mask == mask and f > mask for f in finer)
+        for _ in range(20):
+            apart = sum(1 << int(b) for b in rng.choice(free, size=max_bits, replace=False))
+            assert not finer or any(apart & f == 0 for f in finer)
+        masks.update(finer[:1])
+
+
 def plain_fingerprint(text):
     words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").split(" ")
     words = [w for w in words if w]

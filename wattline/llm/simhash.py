@@ -3,8 +3,9 @@
 Each text gets a 64-bit fingerprint; fingerprints that differ in a few bits link their
 documents.  Links are found without comparing all pairs.  The 64 bits are cut into
 ``max_bits + 2`` blocks; two fingerprints within ``max_bits`` agree on at least two blocks,
-so every pair of blocks makes one bucket key.  Inside the buckets a Gray-order
-hierarchical index does the search: fingerprints sorted by their rank in the Gray code lie
+so every pair of blocks makes one bucket key.  Buckets with too many fingerprints are cut
+again by blocks of their other bits.  Inside the buckets a Gray-order hierarchical index
+does the search: fingerprints sorted by their rank in the Gray code lie
 next to those that share many bits, consecutive ones are folded into nodes that hold the
 bits all members agree on, and a pair of nodes is dropped with everything below it as soon
 as the differences accumulated on the way down exceed ``max_bits``.
@@ -12,13 +13,13 @@ as the differences accumulated on the way down exceed ``max_bits``.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wattline.llm.common import free_name, known_id, map_batches, original_id, read_documents, small_batches, stored, utf8
@@ -26,8 +27,10 @@ from wattline.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
-#: Fingerprints a bucket may hold for the index; larger ones go through ``close_by_neighbours``.
+#: Fingerprints a bucket may hold before it is cut.
 BUCKET_LIMIT = 4096
+#: A bucket with this few open bits holds at most ``BUCKET_LIMIT`` distinct fingerprints.
+LAST_BITS = 12
 #: Children of an index node.
 FAN_OUT = 8
 #: Node pairs examined at once.
@@ -71,6 +74,17 @@ def block_masks(max_bits: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with one of ``max_bits + 1`` blocks of its open bits added; none for ``LAST_BITS`` or fewer.
+
+    Codes of one bucket that differ in at most ``max_bits`` bits agree on one of these blocks.
+    """
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    if len(free) <= LAST_BITS:
+        return []
+    return [mask | sum(1 << bit for bit in block.tolist()) for block in np.array_split(free, max_bits + 1)]
+
+
 def signed(value: int) -> int:
     """The signed 64-bit integer with the bits of ``value``."""
     return value - (1 << 64) if value >> 63 else value
@@ -181,35 +195,28 @@ def links_in_buckets(keyed: DataFrame, max_bits: int) -> DataFrame:
     return map_batches(spread, run, "a long, b long")
 
 
-def close_by_neighbours(codes: DataFrame, max_bits: int) -> DataFrame:
-    """Pairs that connect close codes of buckets too large for one task.
-
-    Every code is sent to all codes within ``max_bits // 2`` flipped bits, for an odd
-    ``max_bits`` with one more bit left open.  Codes that meet are close, and close codes
-    meet.  At most as many distinct codes meet in one place as it has neighbours.
-    """
-    flips = F.array(F.lit(0).cast("long"), *(F.lit(signed(1 << i)) for i in range(64)))
-    met = codes.select("code", F.col("code").alias("at"), F.lit(0).cast("long").alias("open"))
-    for _ in range(max_bits // 2):
-        met = met.select("code", F.explode(F.transform(flips, lambda f: F.col("at").bitwiseXOR(f))).alias("at"), "open").distinct()
-    if max_bits % 2:
-        met = met.select("code", "at", F.explode(F.slice(flips, 2, 64)).alias("open")).select(
-            "code", F.col("at").bitwiseAND(F.bitwise_not("open")).alias("at"), "open").distinct()
-    first = F.min("code").over(Window.partitionBy("at", "open"))
-    return met.select(first.alias("a"), F.col("code").alias("b")).where("a != b").distinct()
-
-
 def close_links(codes: DataFrame, max_bits: int = MAX_BITS, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Pairs (``a``, ``b``) of distinct ``code`` values whose graph has the components of
-    "differ in at most ``max_bits`` bits"; far fewer pairs than the relation itself has."""
-    masks = F.array(*(F.struct(F.lit(i).cast("long").alias("part"), F.lit(signed(m)).alias("mask"))
-                      for i, m in enumerate(block_masks(max_bits))))
-    keyed = codes.select("code", F.explode(masks).alias("m")).select(
-        "code", "m.part", F.col("code").bitwiseAND(F.col("m.mask")).alias("key"))
-    crowded = stored(keyed.groupBy("part", "key").count().where(F.col("count") > bucket_limit), "crowded-buckets")
-    usual = keyed.join(crowded, ["part", "key"], "left_anti")
-    rest = keyed.join(crowded, ["part", "key"], "left_semi").select("code").distinct()
-    return links_in_buckets(usual, max_bits).union(close_by_neighbours(rest, max_bits)).distinct()
+    "differ in at most ``max_bits`` bits"; far fewer pairs than the relation itself has.
+
+    A bucket is a mask (``part``) and the bits its codes have there (``key``).  One with more
+    than ``bucket_limit`` codes is replaced by finer ones that keep its close pairs together.
+    """
+    spark, key = codes.sparkSession, F.col("code").bitwiseAND(F.col("part")).alias("key")
+    masks = block_masks(max_bits)
+    first = F.explode(F.array(*(F.lit(signed(m)).cast("long") for m in masks))).alias("part")
+    keyed, links = codes.select("code", first).select("code", "part", key), []
+    while True:
+        finer = {m: finer_masks(m, max_bits) for m in masks}
+        cuts = spark.createDataFrame([(signed(m), signed(f)) for m in masks for f in finer[m]], "part long, finer long")
+        full = keyed.groupBy("part", "key").count().where(F.col("count") > bucket_limit)
+        crowded = stored(full.join(F.broadcast(cuts), "part", "left_semi").select("part", "key"), "crowded-buckets")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, [*links, links_in_buckets(keyed, max_bits)]).distinct()
+        links.append(links_in_buckets(keyed.join(crowded, ["part", "key"], "left_anti"), max_bits))
+        cut = keyed.join(crowded, ["part", "key"], "left_semi").join(F.broadcast(cuts), "part")
+        keyed = stored(cut.select("code", F.col("finer").alias("part")).select("code", "part", key).distinct(), "finer-buckets")
+        masks = sorted({f for m in masks for f in finer[m]})
 
 
 def rooted(codes: DataFrame, max_bits: int) -> DataFrame:

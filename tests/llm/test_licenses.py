@@ -51,3 +51,33 @@ def test_related_licences_are_told_apart(texts):
     got = [r.licenses for r in li.with_licenses(texts([text for text, _ in cases])).orderBy("doc_id").collect()]
     assert [[m.license for m in g] for g in got] == [[name] for _, name in cases]
     assert got[9][0].coverage > 0.95 and got[10][0].coverage > 0.95
+
+
+def test_alignment_of_words_that_occur_once_is_the_longest_common_subsequence():
+    rng = random.Random(2)
+    for _ in range(300):
+        a, b = ([b"%d" % w for w in rng.sample(range(14), rng.randint(0, 12))] for _ in range(2))
+        longest = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                longest[i + 1][j + 1] = longest[i][j] + 1 if x == y else max(longest[i][j + 1], longest[i + 1][j])
+        got = li.aligned(a, b)
+        assert len(got) == longest[-1][-1] and all(a[i] == b[j] for i, j in got)
+        assert all(i < k and j < m for (i, j), (k, m) in zip(got, got[1:]))
+
+
+def test_marks_and_whole_licences(texts):
+    cases = [
+        ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", ["(GPL-2.0-only WITH Linux-syscall-note) OR MIT"]),
+        ("<!--SPDX-License-Identifier:MIT--> text", ["MIT"]),
+        ("# spdx-license-identifier: BSD-3-Clause\n# SPDX-License-Identifier: ISC", ["BSD-3-Clause", "ISC"]),
+        ("The line SPDX-License-Identifier: <name> is a pattern. SPDX-License-Identifier:", []),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software Foundation", ["GPL-3.0"]),
+        ("GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007", ["AGPL-3.0"]),
+        ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["LGPL-3.0"]),
+        ("Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/", ["Apache-2.0"]),
+    ]
+    got = [r.licenses for r in li.with_licenses(texts([text for text, _ in cases])).orderBy("doc_id").collect()]
+    assert [[m.license for m in g] for g in got] == [names for _, names in cases]
+    assert (got[1][0].first_word, got[1][0].n_words) == (1, 6)

@@ -5,11 +5,13 @@ words that occur once in both are anchors, the longest run of anchors in rising
 kept, and the gaps between them are aligned in the same way.  The share of template words
 that find a partner is the coverage, so changed names, years and line breaks do no harm.
 Related licences share most of their words; the phrases that tell them apart must be complete,
-and of matches that overlap the one with the most words stays.
+and of matches that overlap the one with the most words stays.  Whole licence texts are found
+by their titles, and ``SPDX-License-Identifier`` marks are read as they stand.
 """
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections import Counter
 
@@ -32,14 +34,15 @@ BSD_NAMES = ("Neither the name of the copyright holder nor the names of its cont
              "from this software without specific prior written permission")
 
 
-def gnu_notices(name: str, title: str, version: str) -> list[tuple[str, ...]]:
-    """The usual notices of a GNU licence, for one version alone and for later ones too."""
+def gnu_notices(name: str, title: str, version: str, date: str) -> list[tuple[str, ...]]:
+    """The usual notices of a GNU licence, for one version alone and for later ones too, and its title."""
     title, version = f"GNU {title}", f"version {version}"
+    heading = f"{title} {version}, {date}"
     short = f"licensed under the {title}, {version}"
     free = f"This program is free software: you can redistribute it and/or modify it under the terms of the {title}"
     by = "as published by the Free Software Foundation"
     later = f"{name}-or-later"
-    return [(name, short, title, version), (later, f"{short} or later", title, f"{version} or later"),
+    return [(name, heading, heading), (name, short, title, version), (later, f"{short} or later", title, f"{version} or later"),
             (later, f"{short} or any later version", title, version, "any later version"),
             (name, f"{free} {version} {by}", f"{title} {version}"), (name, f"{free} {by}, {version}", title, version),
             (later, f"{free} {by}, either {version} of the License, or (at your option) any later version", title, version, "any later version")]
@@ -52,6 +55,7 @@ TEMPLATES = [
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the "
             "rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause OR BSD-3-Clause", BSD),
     ("BSD-2-Clause", f"{BSD} {BSD_CLAUSES}", "materials provided with the distribution"),
     ("BSD-3-Clause", f"{BSD} {BSD_CLAUSES} {BSD_NAMES}", "endorse or promote products"),
@@ -65,17 +69,41 @@ TEMPLATES = [
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    *gnu_notices("GPL-2.0", "General Public License", "2"),
-    *gnu_notices("GPL-3.0", "General Public License", "3"),
-    *gnu_notices("LGPL-2.0", "Library General Public License", "2"),
-    *gnu_notices("LGPL-2.1", "Lesser General Public License", "2.1"),
-    *gnu_notices("LGPL-3.0", "Lesser General Public License", "3"),
-    *gnu_notices("AGPL-3.0", "Affero General Public License", "3"),
+    *gnu_notices("GPL-2.0", "General Public License", "2", "June 1991"),
+    *gnu_notices("GPL-3.0", "General Public License", "3", "29 June 2007"),
+    *gnu_notices("LGPL-2.0", "Library General Public License", "2", "June 1991"),
+    *gnu_notices("LGPL-2.1", "Lesser General Public License", "2.1", "February 1999"),
+    *gnu_notices("LGPL-3.0", "Lesser General Public License", "3", "29 June 2007"),
+    *gnu_notices("AGPL-3.0", "Affero General Public License", "3", "19 November 2007"),
 ]
 #: Signs that begin comment lines, besides the marks.
 COMMENT = b"/-="
 MARKS = b".,;:!?\"'()[]{}<>#*$%&|"
 
+#: A mark that names the licence of a file, and an expression of licence names after it.
+SPDX_MARK = b"spdx-license-identifier:"
+SPDX_EXPRESSION = re.compile(rb"\(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*(?: (?:AND|OR|WITH) \(*[A-Za-z0-9][A-Za-z0-9.+:-]*\)*)*")
+
+
+def spdx_marks(text: bytes) -> list[dict]:
+    """The licence expressions after ``SPDX-License-Identifier:`` in a text, as matches."""
+    if SPDX_MARK not in text.lower():
+        return []
+    words, found = text.split(), []
+    for first, word in enumerate(words):
+        at = word.lower().find(SPDX_MARK)
+        if at < 0:
+            continue
+        rest = word[at + len(SPDX_MARK):]
+        parts, end = ([rest], first + 1) if rest else (words[first + 1:first + 2], first + 2)
+        while words[end:end + 1] and words[end] in (b"AND", b"OR", b"WITH"):
+            parts, end = parts + words[end:end + 2], end + 2
+        named = SPDX_EXPRESSION.match(b" ".join(parts))
+        if named:
+            name = named[0].decode().rstrip(".-:")
+            found.append({"license": name, "coverage": 1.0, "first_word": first, "n_words": min(end, len(words)) - first})
+    return found
+
 
 def bare_words(text: bytes) -> list[bytes]:
     """Lower-case words without the marks around them."""
@@ -155,7 +183,7 @@ class Scanner:
         """Every licence in a text with its coverage and the words it spans."""
         words = bare_words(text)
         present = set(words)
-        found = []
+        found = [(match["n_words"], match) for match in spdx_marks(text)]
         for t in self.templates:
             if not t.may_be_in(present):
                 continue

@@ -47,3 +47,24 @@ def test_odd_documents(texts):
     assert got.count() >= 5
     assert mx.mixed_documents(docs.limit(0)).count() == 0
     assert mx.mixed_documents(docs.where("doc_id > 3")).count() == 2
+
+
+def test_mixture_equals_a_plain_walk_through_the_permutation(sized):
+    budget, block_words = 50_000, 500
+    groups = {}
+    for r in sized.collect():
+        groups.setdefault(r.source, {})[r.doc_id] = r.n_words
+    totals = {source: sum(group.values()) for source, group in groups.items()}
+    shares = [n / sum(totals.values()) for n in totals.values()]
+    new = dict(zip(totals, mx.weights(shares, mx.exponent_for(shares, mx.MAX_REPEATS))))
+    want = {}
+    for source, group in groups.items():
+        n_blocks = F.lit(math.ceil(totals[source] / block_words))
+        order = sized.where(F.col("source").eqNullSafe(source)).withColumn("n_blocks", n_blocks) \
+            .select("doc_id", mx.block_place("n_blocks").alias("block"), mx.place("doc_id").alias("at")).collect()
+        passes, rest = divmod(new[source] * budget, totals[source])
+        for r in sorted(order, key=lambda r: (r.block, r.at)):
+            want[r.doc_id] = int(passes) + (rest > 0)
+            rest -= group[r.doc_id]
+    got = mx.mixed(sized, mx.plan_mixture(sized, budget_words=budget, block_words=block_words)).groupBy("doc_id").count()
+    assert {r.doc_id: r["count"] for r in got.collect()} == {k: v for k, v in want.items() if v}

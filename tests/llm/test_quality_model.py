@@ -2,6 +2,9 @@
 
 import random
 import zlib
+from itertools import combinations
+
+import numpy as np
 
 from wattline.llm import quality_model as qm
 
@@ -27,3 +30,13 @@ def test_held_out_documents_are_told_apart(spark, texts):
     nothing = qm.train(docs, marked.limit(0))
     assert {round(r.score, 6) for r in qm.scored(docs, nothing).collect()} == {0.5}
     assert qm.scored(docs.limit(0), machine).count() == 0
+
+
+def test_scores_equal_the_sum_over_all_feature_pairs():
+    rng = np.random.default_rng(3)
+    machine = qm.FactorisationMachine(0.3, rng.normal(size=40), rng.normal(size=(40, 5)))
+    rows = [(rng.choice(40, size=n, replace=False), rng.normal(size=n)) for n in (1, 2, 7, 30)]
+    want = [0.3 + sum(machine.weights[i] * x for i, x in zip(*row))
+            + sum((machine.factors[i] @ machine.factors[j]) * x * y for (i, x), (j, y) in combinations(list(zip(*row)), 2))
+            for row in rows]
+    assert np.allclose(machine.logits(*qm.joined(rows))[0], want)

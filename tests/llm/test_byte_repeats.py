@@ -66,6 +66,25 @@ def test_expansion_finds_equal_windows_only():
     assert sorted(map(sorted, found.values())) == sorted(w for w in windows.values() if len(w) > 1)
 
 
+@pytest.mark.parametrize("length", [8, 9, 14, 15, 28, 29])
+def test_lengths_around_the_sorted_prefixes(length):
+    rng = random.Random(length)
+    base = bytes(rng.choices(b"ab\x00\xff", k=80))
+    strings = [base[i:i + rng.randrange(50)] + bytes(rng.choices(b"ab", k=rng.randrange(9))) for i in rng.choices(range(40), k=30)]
+    codes = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int16) + 1
+    ends = np.cumsum([len(s) + 1 for s in strings]) - 1
+    codes[ends] = 0
+    left = (np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(len(codes))).astype(np.int32)
+    suffixes = [codes[i:i + n + 1].tolist() for i, n in enumerate(left)]
+    order, starts, _ = br.suffix_order(codes, left, length)
+    assert [suffixes[i][:length + 1] for i in order] == sorted(s[:length + 1] for s in suffixes)
+    assert len(starts) == len({tuple(s[:br.SORTED]) for s in suffixes})
+    windows = [bytes(c - 1 for c in s[:length]) for s in suffixes if len(s) > length]
+    at, group = br.repeated_suffixes(strings, length)
+    assert len(at) == sum(windows.count(w) > 1 for w in windows)
+    assert len(set(group.tolist())) == len({w for w in windows if windows.count(w) > 1})
+
+
 def test_long_texts_are_cut_into_slices(monkeypatch):
     monkeypatch.setattr(br, "SLICE", 1000)
     text = np.random.default_rng(1).bytes(5000)

@@ -2,10 +2,11 @@
 
 The transform of a collection of strings holds, sorted by what follows it, the byte before
 every suffix.  All suffixes that begin with a string w form an interval; those of the
-interval that have the byte c before them lead to the interval of cw.  Starting from the
-empty string, intervals are extended to the left breadth first, so common prefixes between
+interval that have the byte c before them lead to the interval of cw.  Starting from
+short strings, intervals are extended to the left breadth first, so common prefixes between
 neighbouring suffixes come out by increasing length, and each interval is followed only
-while it yields a new one.  The expansion stops at the wanted length: neighbours whose
+while it yields a new one.  The intervals of the shortest strings, up to ``SORTED`` bytes, are
+read off the sorted suffixes instead.  The expansion stops at the wanted length: neighbours whose
 common prefix is still open share at least that much, and every such run of suffixes is one
 repeated string.
 
@@ -33,6 +34,8 @@ SLICE = 1 << 18
 COLLECTION = 1 << 17
 #: Bytes of the pieces that one gram may bring into a collection.
 LARGEST_GRAM = 3 << 19
+#: Codes of a suffix that are sorted at once; longer strings come from the transform.
+SORTED = 7
 #: States of a piece: to be compared, known to repeat, or one of too many under its gram.
 OPEN, REPEATS, CROWDED = 0, 1, 2
 #: Stands for the number of windows of a piece that is one window, filed under its content.
@@ -191,37 +194,46 @@ def with_data(found: DataFrame, spread: DataFrame, length: int) -> DataFrame:
     return map_batches(spread.join(lists, "id").select("id", "text_key", "text", "wanted"), run, "gram long, id long, place long, data binary")
 
 
-def suffix_order(codes: np.ndarray, left: np.ndarray) -> np.ndarray:
-    """Start of every suffix in sorted order; a string ends at code 0, and equal suffixes sort by place.
+def suffix_order(codes: np.ndarray, left: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start of every suffix, sorted by more than ``length`` codes; a string ends at code 0.
 
     ``left`` is how many codes each suffix has before its end.  Sorted prefixes double in
-    length, and only suffixes that are still tied are sorted again.
+    length, and only suffixes that are still tied are sorted again.  Also returns where a new
+    prefix of ``SORTED`` codes begins in this order, and these prefixes with 9 bits a code.
     """
     n = len(codes)
-    padded = np.concatenate([codes, np.zeros(6, codes.dtype)]).astype(np.uint64)
-    keys = np.zeros(n, np.uint64)
-    for i in range(7):
-        keys = keys << np.uint64(9) | padded[i:i + n] * (left >= i)
+    one = np.concatenate([codes, np.zeros(SORTED, codes.dtype)]).astype(np.uint64)
+    two = one[:-1] << np.uint64(9) | one[1:]
+    keys = (two[:n] << np.uint64(18) | two[2:n + 2]) << np.uint64(27) | two[4:n + 4] << np.uint64(9) | one[6:n + 6]
+    short = np.flatnonzero(left < SORTED - 1)
+    beyond = (9 * (SORTED - 1 - left[short])).astype(np.uint64)  # bits of the next string
+    keys[short] = keys[short] >> beyond << beyond
     order = np.argsort(keys).astype(np.int32)
     keys = keys[order]
-    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    first = starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    prefixes = keys[starts]
     size = np.diff(np.r_[first, n])
     rank = np.empty(n, np.int32)
     rank[order] = np.repeat(first, size)
-    tied, known, bits = np.flatnonzero(np.repeat(size > 1, size)), 7, np.uint64(21)
-    while len(tied):
+    known, bits = SORTED, np.uint64(21)
+    tied = np.flatnonzero(np.repeat((size > 1) & (left[order[first]] >= known), size))
+    while len(tied) and known <= length:
         suffix = order[tied]
-        after = np.where(left[suffix] >= known, rank[np.minimum(suffix + known, n - 1)] + 1, 0)
-        keys = np.sort((rank[suffix].astype(np.uint64) << bits | after.astype(np.uint64)) << bits | suffix.astype(np.uint64))
-        suffix = (keys & np.uint64((1 << 21) - 1)).astype(np.int64)
+        keys = rank[suffix].astype(np.uint64)
+        keys <<= bits
+        keys |= rank[suffix + known].astype(np.uint64)
+        keys <<= bits
+        keys |= suffix.astype(np.uint64)
+        keys.sort()
+        suffix = (keys & np.uint64((1 << 21) - 1)).astype(np.int32)
         keys >>= bits
         order[tied] = suffix
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         size = np.diff(np.r_[first, len(tied)])
         rank[suffix] = np.repeat(tied[first], size)
-        tied = tied[np.repeat((size > 1) & (left[suffix[first]] >= known), size)]
         known *= 2
-    return order
+        tied = tied[np.repeat((size > 1) & (left[suffix[first]] >= known), size)]
+    return order, starts, prefixes
 
 
 def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -236,7 +248,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     if n >= 1 << 21:
         raise ValueError("a collection holds two million bytes at most")
     left = (np.repeat(ends, np.diff(np.r_[-1, ends])) - np.arange(n)).astype(np.int32)
-    order = suffix_order(codes, left)
+    order, starts, prefixes = suffix_order(codes, left, length)
     place = np.empty(n, np.int32)
     place[order] = np.arange(n, dtype=np.int32)
     transform, to_left = codes[order - 1], place[order - 1]
@@ -246,19 +258,22 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     # The nearest places with the same byte before their suffix.
     following, preceding = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_left[:-1][same]], preceding[by_left[1:][same]] = by_left[1:][same], by_left[:-1][same]
-    prefix = np.full(n + 1, length, np.int32)  # common with the suffix before; ``length`` while it is open
-    low, high = np.zeros(1, np.int32), np.full(1, n - 1, np.int32)
-    for size in range(length):
+    together = np.ones(n + 1, bool)  # with the suffix before, as far as they were compared
+    together[starts] = together[n] = False
+    # Of the sorted prefixes, those that part from the next one at their last code are new.
+    new = (left[order[starts]] >= SORTED) & np.r_[prefixes[1:] >> np.uint64(9) == prefixes[:-1] >> np.uint64(9), False]
+    low, high = starts[new].astype(np.int32), (np.r_[starts[1:], n][new] - 1).astype(np.int32)
+    for _ in range(SORTED, length):
         width = high - low + 1
         inside = np.arange(width.sum(), dtype=np.int32) + np.repeat((low - np.cumsum(width) + width).astype(np.int32), width)
         letter = transform[inside] > 0
         lows = np.sort(to_left[inside[letter & (preceding[inside] < np.repeat(low, width))]])
         highs = np.sort(to_left[inside[letter & (following[inside] > np.repeat(high, width))]])
-        new = prefix[highs + 1] == length
-        prefix[highs[new] + 1] = size
+        new = together[highs + 1]
+        together[highs[new] + 1] = False
         low, high = lows[new], highs[new]
     whole = left[order] >= length
-    joined = (prefix[:n] == length) & whole & np.r_[False, whole[:-1]]
+    joined = together[:n] & whole & np.r_[False, whole[:-1]]
     member = joined | np.r_[joined[1:], False]
     return order[member], np.cumsum(~joined)[member]
 

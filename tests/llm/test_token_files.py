@@ -56,3 +56,32 @@ def test_a_damaged_block_is_noticed(spark, texts, tokenizer_json, tmp_path):
     files.withColumn("checksums", F.transform("checksums", lambda c: c + 1)).write.parquet(str(tmp_path / "b"))
     with pytest.raises(Exception, match="damaged block"):
         tf.read_tokens(spark, str(tmp_path / "b")).collect()
+
+
+def test_pieces_have_the_ids_of_whole_texts(tokenizer_json):
+    """Mixed at random from parts at which the tokenizer cuts, joins or changes a text."""
+    library, tokens, rng = Tokenizer.from_str(tokenizer_json), tf.WordTokens(tokenizer_json), np.random.default_rng(3)
+    parts = ["the", "S", "'s", "'LL", "'", "9", "<|", "|>", "<|endoftext|>", "<|ENDOFTEXT|>", ",", "...", "_", " ", "\n", "\x1c", "\x85", "É", "ß", "İ", "×", "½", "é", "漢"]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 12))) for _ in range(3000)]
+    for some in (texts, [text for text in texts if "<|" not in text]):
+        ids, sizes = tokens.encode([text.encode() for text in some])
+        for text, own in zip(some, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+            assert own.tolist() == library.encode(text, add_special_tokens=False).ids + [tf.END_ID]
+
+
+def test_common_ids_take_few_steps():
+    """One step for each id of a block, however large the ids are."""
+    steps = []
+
+    class Counting(tf.Predictor):
+        def predict(self):
+            steps.append(1)
+            super().predict()
+
+    ids = np.random.default_rng(4).integers(0, 49408, 3 * tf.BLOCK_IDS)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tf, "Predictor", Counting)
+        payload, sizes = tf.compressed(ids)
+        assert len(steps) == tf.BLOCK_IDS
+        assert (tf.expanded(payload, sizes, len(ids)) == ids).all()
+    assert len(steps) == 2 * tf.BLOCK_IDS

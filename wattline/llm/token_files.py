@@ -1,17 +1,20 @@
 """Token ids of a corpus in compressed files.
 
-The ids of consecutive documents form segments, and a segment is cut into blocks that can
-be read alone: each starts with fresh statistics and has its own checksum.  An id is coded
-as four 4-bit digits.  For each digit three predictions are mixed, from the digits before
-it alone (order 0), with the previous id (order 1) and with the two previous ids (order 2),
-weighted by how well each has done in the block so far.  The mixture drives a range coder.
-All blocks of a segment are coded side by side, one id of each at a time.
+The ids of consecutive documents form segments, and a segment is cut into blocks.  Three
+predictions of the next id are mixed: how frequent each id is in the segment (order 0), the
+id that last followed the previous one (order 1) and the one that last followed the previous
+two (order 2), weighted by how well each has done in the block so far.  The mixture drives a
+range coder.  A block needs only the segment's frequencies to be read: it starts with fresh
+contexts and weights and has its own checksum.  All blocks of a segment are coded side by
+side, one id of each at a time.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -20,147 +23,182 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.common import known_id, map_batches, original_id, read_documents, small_batches
+from wattline.llm.common import known_id, map_batches, original_id, read_documents, small_batches, utf8
 from wattline.session import work_dir
 
 END_ID = 1
 #: Ids in a block, and blocks in a segment, about.
-BLOCK_IDS = 2048
-SEGMENT_BLOCKS = 512
-#: Contexts that each order keeps statistics for; a 10-bit hash picks one.
-SLOTS = 1 << 10
-#: Shifts of the range coder: it writes 16 bits when the top 16 of 64 are settled.
-SETTLED, LEAST = np.uint64(1 << 48), np.uint64(1 << 32)
-WORD = np.uint64(16)
-REMEMBERED = 300_000
-#: Times a row of values, their running totals.
-UP_TO = np.triu(np.ones((16, 16), dtype=np.float32))
+BLOCK_IDS = 1024
+SEGMENT_BLOCKS = 2048
+#: Bits of the hash that picks a place for a context, where an order remembers an id.
+SLOT_BITS = 8
+#: Shares of a mixture and frequencies of ids are whole numbers that add up to these powers of two.
+SHARE_BITS, FREQUENCY_BITS = 10, 18
+#: Weight of an id that its context never saw, saw last, and saw last twice or more in a row.
+FIRST_WEIGHTS = (0, 200, 500, 800)
+#: The range coder writes 32 bits when its interval is shorter than this.
+LEAST, WORD = np.uint64(1 << 32), np.uint64(32)
+#: Pieces of text whose ids are remembered.
+REMEMBERED = 250_000
+#: True for the bytes that separate words.
+IS_GAP = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+#: 1 for ASCII letters, 2 for signs that the tokenizer always parts from them, 0 for other bytes.
+KIND = np.array([1 if chr(i).isalpha() and i < 128 else 2 * (i in b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~") for i in range(256)], np.uint8)
+#: Stands for the end of a document among its pieces; no UTF-8 text holds this byte.
+END = b"\xff"
+#: Letters that have one code point each, in both cases.
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įĲ-ž]+").fullmatch
+#: The character that stands for each byte in a byte-level vocabulary, where it is not that of Latin-1.
+BYTE_SIGNS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
+
+
+class Frequencies:
+    """How often each id comes in a segment, scaled; ids that do not come have no share."""
+
+    def __init__(self, own: np.ndarray):
+        self.own = own.astype(np.int32)
+        self.below = np.cumsum(self.own, dtype=np.int32) - self.own
+        self.owner = np.repeat(np.arange(len(own), dtype=np.uint16), own)
+
+    @staticmethod
+    def of(ids: np.ndarray) -> Frequencies:
+        """The frequencies of ``ids``; each id that comes has a share of at least one."""
+        counts = np.bincount(ids)
+        free = (1 << FREQUENCY_BITS) - np.count_nonzero(counts)
+        own = (counts > 0) + counts * free // len(ids)
+        own[np.argmax(counts)] += (1 << FREQUENCY_BITS) - own.sum()
+        return Frequencies(own)
+
+    def packed(self) -> bytes:
+        """The frequencies as bytes, in a multiple of four."""
+        found = zlib.compress(self.own.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+        return found + bytes(-len(found) % 4)
+
+    @staticmethod
+    def unpacked(data: bytes) -> Frequencies:
+        """The frequencies that ``packed`` wrote."""
+        planes = np.frombuffer(zlib.decompressobj().decompress(data), np.uint8).reshape(4, -1)
+        return Frequencies(np.ascontiguousarray(planes.T).view("<u4").reshape(-1))
 
 
 class Predictor:
-    """Mixed predictions of the next digit for several blocks at once."""
-
-    def __init__(self, n: int):
-        self.rows = np.arange(n)
-        self.first = np.arange(3 * n).reshape(3, n) * SLOTS
-        self.counts = np.ones((3 * n * SLOTS, 16), dtype=np.uint16)
-        self.flat = self.counts.reshape(-1)
-        self.weight = np.full((3, n), 4, dtype=np.uint32)
-        self.before = self.context = np.zeros((3, n), dtype=np.uint32)
-
-    def frequencies(self, node: np.ndarray) -> np.ndarray:
-        """Cumulated frequencies of the 16 digits after the digits in ``node``."""
-        keys = self.context + node.astype(np.uint32) * np.uint32(0x9E3779B1)
-        self.at = self.first + ((keys ^ keys >> np.uint32(15)) * np.uint32(0x2C1B3C6D) >> np.uint32(22))
-        seen = self.counts.take(self.at, axis=0)
-        weight = self.weight.astype(np.float32)[:, :, None]
-        mixed = seen[0] * weight[0] + seen[1] * weight[1] + seen[2] * weight[2]
-        return (mixed @ UP_TO).astype(np.uint32)  # whole numbers below 2 ** 24, so exact everywhere
-
-    def learn(self, digit: np.ndarray) -> None:
-        """Counts the digit that came and shifts weight to the orders that expected it."""
-        spot = self.at * 16 + digit
-        came = self.flat.take(spot)
-        # Counts grow by 24 a digit and are halved at 900, so this tells how sure an order was.
-        self.weight = (3 * self.weight + np.minimum(came >> np.uint16(3), 60) + 4) >> np.uint32(2)
-        self.flat[spot] = came + np.uint16(24)
-        order, row = np.nonzero(came > 876)
-        if len(row):
-            full = self.at[order, row]
-            self.counts[full] = (self.counts[full] + np.uint16(1)) >> np.uint16(1)
-
-    def next_id(self, ids: np.ndarray) -> None:
-        """Moves on to the id after ``ids``."""
-        last = ids.astype(np.uint32) * np.uint32(0x85EBCA6B)
-        self.context = np.stack([np.zeros_like(last), last + np.uint32(1), last + self.before[0] * np.uint32(0xC2B2AE35) + np.uint32(2)])
-        self.before = ids.astype(np.uint32)[None]
-
-
-def narrowed(low, size, below, own, total):
-    """The coder's interval after a digit that has ``own`` of ``total``, after ``below``."""
-    unit = size // total.astype(np.uint64)
-    return low + unit * below.astype(np.uint64), unit * own.astype(np.uint64)
-
-
-def to_shift(low, size):
-    """Blocks whose top 16 bits are settled; where the interval got too small, it is cut."""
-    settled = (low ^ (low + size)) < SETTLED
-    small = ~settled & (size < LEAST)
-    size[small] = (~low[small] + np.uint64(1)) & (LEAST - np.uint64(1))
-    return np.flatnonzero(settled | small)
+    """Mixed predictions of the next id for several blocks at once."""
+
+    def __init__(self, n: int, frequencies: Frequencies):
+        self.frequencies = frequencies
+        self.first = np.arange(2 * n).reshape(2, n) << SLOT_BITS
+        self.first_weight = np.arange(2 * n).reshape(2, n) * len(FIRST_WEIGHTS)
+        #: The id that each context expects, and above its 16 bits how often it came in a row, up to 3.
+        self.expected = np.zeros(2 * n << SLOT_BITS, dtype=np.int32)
+        self.weights = np.tile(np.array(FIRST_WEIGHTS, dtype=np.int32) << 5, 2 * n)
+        self.hashed = np.zeros((2, n), dtype=np.uint32)
+        self.before = np.zeros(n, dtype=np.uint32)
+
+    def predict(self) -> None:
+        """Sets the ids that orders 1 and 2 expect and the shares of all orders."""
+        self.at = self.first + (self.hashed >> np.uint32(32 - SLOT_BITS))
+        found = self.expected.take(self.at)
+        self.guess, self.run = found & 0xFFFF, found >> 16
+        self.weight_at = self.first_weight + self.run
+        self.weight = self.weights.take(self.weight_at)
+        share = self.weight >> 5
+        rest = (1 << SHARE_BITS) - share[1]
+        share[0] = share[0] * rest >> SHARE_BITS
+        self.rest = rest - share[0]
+        self.share = share << FREQUENCY_BITS
+
+    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the share of each of ``ids`` starts in the mixture, and how long it is."""
+        self.hit = self.guess == ids
+        below, own = self.share * (self.guess < ids), self.share * self.hit
+        return (self.frequencies.below.take(ids) * self.rest + below[0] + below[1],
+                self.frequencies.own.take(ids) * self.rest + own[0] + own[1])
+
+    def id_at(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose shares hold ``place``."""
+        # Without what orders 1 and 2 add at the start of an id's share, frequencies alone tell the id.
+        start = self.frequencies.below.take(self.guess, mode="clip") * self.rest
+        second = start[1] + self.share[0] * (self.guess[0] < self.guess[1])
+        place = np.maximum(np.minimum(place, second), place - self.share[1])
+        place = np.maximum(np.minimum(place, start[0]), place - self.share[0])
+        return self.frequencies.owner.take((place / self.rest).astype(np.int64), mode="clip").astype(np.int32)
+
+    def learn(self, ids: np.ndarray) -> None:
+        """Shifts weight to the orders that expected ``ids``, remembers them and moves on."""
+        self.weights[self.weight_at] = self.weight + ((self.hit * np.int32(32700) - self.weight) >> 4)
+        self.expected[self.at] = ids + ((np.minimum(self.run * self.hit, 2) + 1) << 16)
+        last = ids.astype(np.uint32) + np.uint32(1)
+        np.multiply(last, np.uint32(0x9E3779B1), out=self.hashed[0])
+        np.multiply(self.hashed[0] + self.before, np.uint32(0x85EBCA6B), out=self.hashed[1])
+        self.before = last
+
+
+def narrowed(size: np.ndarray, below: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far the coder's interval moves up for an id, and its new size."""
+    unit = size >> np.uint64(SHARE_BITS + FREQUENCY_BITS)
+    return unit * below.astype(np.uint64), unit * own.astype(np.uint64)
+
+
+def shifted(low: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Blocks whose interval is short: it is cut where its upper 32 bits would change, and they leave it."""
+    open_ = np.flatnonzero(size < LEAST)
+    start = low[open_]
+    size[open_] = np.minimum(size[open_], (~start & (LEAST - np.uint64(1))) + np.uint64(1)) << WORD
+    low[open_] = start << WORD
+    return open_
 
 
 def compressed(ids: np.ndarray) -> tuple[bytes, list[int]]:
-    """All blocks of a segment, one after the other, and the number of bytes of each.
+    """A segment's frequencies and all its blocks, one after the other, and the number of bytes of each.
 
     Ids have 16 bits; a larger one is refused.
     """
     if len(ids) and ids.max() >= 1 << 16:
         raise ValueError(f"token id {ids.max()} is too large for a token file")
     n = -(-len(ids) // BLOCK_IDS)
-    table = np.zeros(n * BLOCK_IDS, dtype=np.int64)
+    table = np.full(n * BLOCK_IDS, ids[-1], dtype=np.int32)
     table[:len(ids)] = ids
-    table = table.reshape(n, BLOCK_IDS)
-    model = Predictor(n)
+    table = np.ascontiguousarray(table.reshape(n, BLOCK_IDS).T)
+    frequencies = Frequencies.of(ids)
+    model = Predictor(n, frequencies)
     low, size = np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     owners, words = [], []
-
-    def put(open_):
+    for now in table[:len(ids)]:
+        model.predict()
+        up, size = narrowed(size, *model.interval(now))
+        low += up
+        before = low.copy()
+        open_ = shifted(low, size)
         owners.append(open_)
-        words.append((low[open_] >> np.uint64(48)).astype(np.uint16))
-        low[open_] <<= WORD
-        size[open_] <<= WORD
-
-    for step in range(min(BLOCK_IDS, len(ids))):
-        node = np.ones(n, dtype=np.int64)
-        for shift in (12, 8, 4, 0):
-            digit = table[:, step] >> shift & 15
-            upto = model.frequencies(node)
-            end = upto[model.rows, digit]
-            begin = upto[model.rows, digit - 1] * (digit > 0)
-            low, size = narrowed(low, size, begin, end - begin, upto[:, 15])
-            while len(open_ := to_shift(low, size)):
-                put(open_)
-            model.learn(digit)
-            node = node << 4 | digit
-        model.next_id(table[:, step])
-    for _ in range(4):
-        put(model.rows)
-    owner, word = np.concatenate(owners), np.concatenate(words)
-    return word[np.argsort(owner, kind="stable")].astype("<u2").tobytes(), (2 * np.bincount(owner, minlength=n)).tolist()
+        words.append((before[open_] >> WORD).astype("<u4"))
+        model.learn(now)
+    owners += [np.arange(n)] * 2
+    words += [(low >> WORD).astype("<u4"), low.astype("<u4")]
+    owner, word, head = np.concatenate(owners).astype(np.uint32), np.concatenate(words), frequencies.packed()
+    return head + word[np.argsort(owner, kind="stable")].tobytes(), [len(head), *(4 * np.bincount(owner, minlength=n)).tolist()]
 
 
 def expanded(payload: bytes, sizes: list[int], n_ids: int) -> np.ndarray:
     """The ids that ``compressed`` was given."""
-    n = len(sizes)
-    words = np.concatenate([np.frombuffer(payload, "<u2"), np.zeros(8, np.uint16)]).astype(np.uint64)
-    at = np.cumsum([0, *sizes[:-1]]) // 2
-    code = np.zeros(n, np.uint64)
-    for _ in range(4):
-        code = code << WORD | words[at]
-        at += 1
-    table = np.zeros((n, BLOCK_IDS), dtype=np.int64)
-    model = Predictor(n)
+    n = len(sizes) - 1
+    words = np.frombuffer(payload, "<u4").astype(np.uint64)
+    at = np.cumsum(sizes[:-1]) // 4
+    code = words[at] << WORD | words[at + 1]
+    at += 2
+    table = np.empty((BLOCK_IDS, n), dtype=np.uint32)
+    model = Predictor(n, Frequencies.unpacked(payload[:sizes[0]]))
     low, size = np.zeros(n, np.uint64), np.full(n, ~np.uint64(0))
     for step in range(min(BLOCK_IDS, n_ids)):
-        node = np.ones(n, dtype=np.int64)
-        for _ in range(4):
-            upto = model.frequencies(node)
-            place = ((code - low) // (size // upto[:, 15].astype(np.uint64))).astype(np.int64)
-            digit = np.minimum((upto <= place[:, None]).sum(axis=1), 15)
-            end = upto[model.rows, digit]
-            begin = upto[model.rows, digit - 1] * (digit > 0)
-            low, size = narrowed(low, size, begin, end - begin, upto[:, 15])
-            while len(open_ := to_shift(low, size)):
-                code[open_] = code[open_] << WORD | words[np.minimum(at[open_], len(words) - 1)]
-                at[open_] += 1
-                low[open_] <<= WORD
-                size[open_] <<= WORD
-            model.learn(digit)
-            node = node << 4 | digit
-        table[:, step] = node & 0xFFFF
-        model.next_id(table[:, step])
-    return table.reshape(-1)[:n_ids].astype(np.uint32)
+        model.predict()
+        now = model.id_at(((code - low) // (size >> np.uint64(SHARE_BITS + FREQUENCY_BITS))).astype(np.int32))
+        up, size = narrowed(size, *model.interval(now))
+        low += up
+        open_ = shifted(low, size)
+        code[open_] = code[open_] << WORD | words.take(at[open_], mode="clip")
+        at[open_] += 1
+        model.learn(now)
+        table[step] = now
+    return table.T.reshape(-1)[:n_ids]
 
 
 def checksums(ids: np.ndarray) -> list[int]:
@@ -169,31 +207,63 @@ def checksums(ids: np.ndarray) -> list[int]:
 
 
 class WordTokens(dict):
-    """Packed ids of words, from the ``tokenizers`` library; emptied when it is full.
+    """Packed ids of pieces of text, from the ``tokenizers`` library; emptied when it is full.
 
-    The tokenizer drops white space and never looks across it, so words can be encoded
-    one by one and remembered.
+    The tokenizer drops white space, and it never looks across it or from a letter to most
+    other signs.  So texts are cut there, and each piece is encoded once and remembered.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
+        super().__init__({END: np.uint32(END_ID).tobytes()})
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-
-    def __missing__(self, word: bytes) -> bytes:
-        packed = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.uint32).tobytes()
-        if len(word) <= 32:
+        self.model = self.tokenizer.model
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if LETTERS(text):
+            # The tokenizer would only lower-case them, so the model can take them at once.
+            signs = text.lower()
+            signs = signs if signs.isascii() else signs.encode().decode("latin-1").translate(BYTE_SIGNS)
+            ids = [token.id for token in self.model.tokenize(signs)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(piece) <= 32:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[word] = packed
+                self[END] = np.uint32(END_ID).tobytes()
+            self[piece] = packed
         return packed
 
-    def encode(self, text: str) -> bytes:
-        """Packed ids of a text with the end id."""
-        return b"".join(map(self.__getitem__, text.encode().split())) + np.uint32(END_ID).tobytes()
+    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts``, each with the end id, and how many each has."""
+        whole = b"".join(text + b" " + END + b" " for text in texts)
+        if b"<|" not in whole:  # special tokens such as <|endoftext|> are found before letters are lower-cased
+            whole = whole.lower()
+        signs = np.frombuffer(whole, np.uint8)
+        gap = IS_GAP.take(signs)
+        edges = np.flatnonzero(np.diff(gap, prepend=True))
+        signs = signs[~gap]
+        kind = KIND.take(signs)
+        ends = np.ones(len(signs) + 1, dtype=bool)
+        np.equal(kind[1:] * kind[:-1], 2, out=ends[1:-1])
+        ends[np.cumsum(edges[1::2] - edges[::2])] = True
+        ends = np.flatnonzero(ends)
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(signs)])
+        found = pieces.dictionary_encode()
+        packed = list(map(self.__getitem__, found.dictionary.to_pylist()))
+        size = np.fromiter(map(len, packed), np.int32, len(packed)) // 4
+        which = found.indices.to_numpy()
+        sizes = size.take(which)
+        upto = np.cumsum(sizes, dtype=np.int32)
+        from_ = np.repeat((np.cumsum(size, dtype=np.int32) - size).take(which) - upto + sizes, sizes)
+        from_ += np.arange(len(from_), dtype=np.int32)
+        last = upto[which == found.dictionary.index(pa.scalar(END, pa.large_binary())).as_py()]
+        return np.frombuffer(b"".join(packed), np.uint32).take(from_), np.diff(last, prepend=0)
 
 
 @lru_cache(maxsize=1)
@@ -215,23 +285,23 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, path: str) -> None:
     """
 
     def segments(batches):
-        part, start, held, names, size = TaskContext.get().partitionId(), 0, [], [], 0
+        part, start, limit = TaskContext.get().partitionId(), 0, BLOCK_IDS * SEGMENT_BLOCKS
         tokens = word_tokens(tokenizer_json)
-        for batch in small_batches(batches):
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                held.append(tokens.encode(text or ""))
-                names.append(doc)
-                size += len(held[-1]) // 4
-                if size >= BLOCK_IDS * SEGMENT_BLOCKS:
-                    yield segment(part, start, names, held)
-                    start, held, names, size = start + size, [], [], 0
-        if held:
-            yield segment(part, start, names, held)
-
-    def segment(part, start, names, held):
-        ids = np.frombuffer(b"".join(held), np.uint32)
+        names, sizes, ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        for batch in small_batches(batches, 6 << 20):
+            new_ids, new_sizes = tokens.encode(utf8(batch.column(1)))
+            names, sizes, ids = np.r_[names, batch.column(0).to_numpy()], np.r_[sizes, new_sizes], np.r_[ids, new_ids]
+            while len(ids) >= limit:
+                upto = np.cumsum(sizes)
+                n = int(np.searchsorted(upto, limit)) + 1
+                yield segment(part, start, names[:n], sizes[:n], ids[:upto[n - 1]])
+                start, names, sizes, ids = start + int(upto[n - 1]), names[n:], sizes[n:], ids[upto[n - 1]:]
+        if len(ids):
+            yield segment(part, start, names, sizes, ids)
+
+    def segment(part, start, names, n_tokens, ids):
         payload, sizes = compressed(ids)
-        row = {"part": part, "start": start, "doc_ids": names, "n_tokens": [len(h) // 4 for h in held],
+        row = {"part": part, "start": start, "doc_ids": names, "n_tokens": n_tokens,
                "n_ids": len(ids), "sizes": sizes, "checksums": checksums(ids), "payload": payload}
         kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.binary()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row.values(), kinds)], list(row))

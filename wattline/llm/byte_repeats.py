@@ -258,6 +258,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     # The nearest places with the same byte before their suffix.
     following, preceding = np.full(n, n, np.int32), np.full(n, -1, np.int32)
     following[by_left[:-1][same]], preceding[by_left[1:][same]] = by_left[1:][same], by_left[:-1][same]
+    following[transform == 0], preceding[transform == 0] = -1, n  # a string's start has no byte before it
     together = np.ones(n + 1, bool)  # with the suffix before, as far as they were compared
     together[starts] = together[n] = False
     # Of the sorted prefixes, those that part from the next one at their last code are new.
@@ -266,9 +267,8 @@ def repeated_suffixes(strings: list[bytes], length: int) -> tuple[np.ndarray, np
     for _ in range(SORTED, length):
         width = high - low + 1
         inside = np.arange(width.sum(), dtype=np.int32) + np.repeat((low - np.cumsum(width) + width).astype(np.int32), width)
-        letter = transform[inside] > 0
-        lows = np.sort(to_left[inside[letter & (preceding[inside] < np.repeat(low, width))]])
-        highs = np.sort(to_left[inside[letter & (following[inside] > np.repeat(high, width))]])
+        lows = np.sort(to_left[inside[preceding[inside] < np.repeat(low, width)]])
+        highs = np.sort(to_left[inside[following[inside] > np.repeat(high, width)]])
         new = together[highs + 1]
         together[highs[new] + 1] = False
         low, high = lows[new], highs[new]
